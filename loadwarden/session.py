@@ -62,3 +62,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run's private output, never shared with another run."""
     return f"{work_dir(spark)}/runs/{kind}/{uuid.uuid4().hex}"
+
+
+def checkpoint(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage (never executor-local)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
