@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +16,13 @@ class UnknownLink(KeyError):
 class SourceResolver:
     """Reads ``OWNER.NAME`` sources.
 
-    Local sources come from a :class:`TableStore` when one is given, else from the
-    session catalog. A link names either another store or JDBC options; JDBC reads can
+    Local sources come from a :class:`TableStore` or a function of (owner, name) when
+    one is given, else from the session catalog. A link names either another store or JDBC options; JDBC reads can
     carry ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` so a
     large remote table is read by many tasks in parallel.
     """
 
-    def __init__(self, spark: SparkSession, local: TableStore | None = None,
+    def __init__(self, spark: SparkSession, local: TableStore | Callable[[str, str], DataFrame] | None = None,
                  links: Mapping[str, TableStore | Mapping[str, str]] | None = None):
         self.spark = spark
         self.local = local
@@ -31,8 +31,10 @@ class SourceResolver:
     def read(self, owner: str, name: str, link: str | None = None) -> DataFrame:
         qualified = f"{owner}.{name}"
         if link is None:
-            if self.local is not None:
+            if isinstance(self.local, TableStore):
                 return self.local.read(qualified.lower())
+            if self.local is not None:
+                return self.local(owner, name)
             return self.spark.table(qualified)
         spec = self.links.get(link.upper())
         if spec is None:
