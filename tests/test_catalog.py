@@ -102,3 +102,37 @@ def test_qualified_name_keeps_quoted_parts(spark):
     df = spark.createDataFrame([(" dwh ", '"Mixed Case"', "lnk"), ("a", None, None)], "o string, n string, l string")
     got = [r[0] for r in df.select(qualified_name("o", "n", "l")).collect()]
     assert got == ['DWH."Mixed Case"@LNK', None]
+
+
+def test_retype_keeps_table_when_values_would_be_lost(spark, fresh_work):
+    from loadwarden.plans.retype import retype_column
+    from loadwarden.plans.storage import TableStore
+
+    store = TableStore(spark)
+    store.replace("t", spark.createDataFrame([("1", 1.5), ("22", 2.0), (None, None)], "a string, b double"))
+    assert retype_column(store, "t", "b", "int").status == "kept"
+    assert retype_column(store, "t", "a", "varchar(1)").status == "kept"
+    ok = retype_column(store, "t", "a", "int")
+    assert ok.status == "retyped" and ok.rows == 3
+    assert dict(store.read("t").dtypes)["a"] == "int"
+    assert store.read("t").count() == 3
+    empty = TableStore(spark)
+    empty.replace("e", spark.createDataFrame([], "x string"))
+    assert retype_column(empty, "e", "x", "date").status == "retyped"
+    assert dict(empty.read("e").dtypes)["x"] == "date"
+
+
+def test_fix_data_type_issues_retypes_each_minority_column_once(spark, fresh_work):
+    report = jobs.fix_data_type_issues(spark, sf_dir("sf0.01"))
+    rows = report.collect()
+    keys = [(r.owner, r.table_name, r.column_name) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert {r.action for r in rows} <= {"retype", "tie", "custom_type"}
+    assert all((r.to_type is None) == (r.action == "tie") for r in rows)
+    from loadwarden.jobs.ingest import job_store
+
+    fixed = job_store(spark, "fix_data_type_issues", sf_dir("sf0.01")).read("catalog_columns")
+    fixed_usage = cat.type_usage(cat.user_table_columns(fixed, jobs._t(spark, sf_dir("sf0.01"), "catalog_objects")))
+    retyped = {(r.owner, r.table_name, r.column_name): r.to_type for r in rows if r.action == "retype"}
+    now = {(r.owner, r.table_name, r.column_name): r.full_data_type for r in fixed_usage.collect()}
+    assert all(now[k] == t for k, t in retyped.items())
