@@ -65,6 +65,24 @@ def run_folder(spark: SparkSession, kind: str) -> str:
 
 
 def checkpoint(df):
-    """Materialise ``df`` in the checkpoint folder and cut its lineage (never executor-local)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the plan once (an
+    eager checkpoint computes it for the count and again for the files) and stores it
+    columnar and compressed. Each call writes a folder of its own.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint_counting(df, condition):
+    """:func:`checkpoint`, also returning how many rows meet ``condition``, counted while
+    the rows are written rather than by another pass."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation()
+    out = checkpoint(df.observe(obs, F.sum(F.when(condition, 1).otherwise(0)).alias("n")))
+    return out, int(obs.get.get("n") or 0)
