@@ -189,3 +189,18 @@ def test_unknown_method_is_an_error(spark):
     edges = spark.createDataFrame([(1, None, Decimal("0.5"))], EDGE_COLS)
     with pytest.raises(ValueError):
         h.mean_path_product(h.path_products(h.forest_paths(edges)), methods=("median",))
+
+
+def test_random_hierarchy_is_a_seeded_forest(spark):
+    from loadwarden.sources.random_hierarchy import random_edges, random_hierarchy
+
+    raw = {r.id: (r.prior_id, r["yield"]) for r in random_edges(spark, 300, 42).collect()}
+    assert set(raw) == set(range(1, 301))
+    assert all(1 <= p <= 300 and Decimal("0.01") <= y <= Decimal("1.00") for p, y in raw.values())
+    forest = {r.id: (r.prior_id, r["yield"]) for r in random_hierarchy(spark, 300, 42).collect()}
+    cyc = brute_cycles(raw)
+    assert forest == {i: (None if i in cyc else p, y) for i, (p, y) in raw.items()}
+    assert brute_cycles(forest) == set()
+    again = {r.id: r.prior_id for r in random_edges(spark.range(1).sparkSession, 300, 42).repartition(7).collect()}
+    assert again == {i: p for i, (p, _) in raw.items()}
+    assert {r.id: r.prior_id for r in random_edges(spark, 300, 43).collect()} != again
