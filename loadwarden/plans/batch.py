@@ -54,11 +54,13 @@ def load_all(
     category: str | None = None,
     resume_at: int | None = None,
     purge_days: float = 100,
+    new_target_schema=None,
 ) -> DataFrame:
     """Run the batch and return one report row per plan step (and per log purge).
 
     If any configured source, inactive rows included, is missing or invalid, nothing is
     loaded: the batch is blocked, an error row is logged and every step reports it.
+    ``new_target_schema`` lets the first load of a target create it.
     """
     logger = pl.RunLogger(store)
     plan = load_plan(conf, category, resume_at).orderBy("step").collect()
@@ -80,7 +82,8 @@ def load_all(
                 purge = (r.archive_col_name, r.archive_col_oper, r.archive_col_value)
             try:
                 source = sources.read(r.source_own, r.source_obj, r.source_db)
-                res = pl.run_load(store, r.target_own, r.target_obj, source, r.load_method, purge, logger)
+                res = pl.run_load(store, r.target_own, r.target_obj, source, r.load_method, purge, logger,
+                                  new_target_schema)
                 out.status = "loaded" if res.success else "failed"
                 out.inserted, out.deleted, out.message = res.inserted, res.deleted, res.error
             except Exception as exc:

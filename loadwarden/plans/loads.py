@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadwarden.operators import loads as ops
 from loadwarden.plans.storage import TableStore
@@ -87,19 +88,25 @@ def run_load(
     method: str,
     purge: tuple[str, str, str] | None = None,
     logger: RunLogger | None = None,
+    new_target_schema: T.StructType | None = None,
 ) -> LoadResult:
     """Refresh (``REF``), append (``APD``) or append with purge one target and log the run.
 
     The whole change is one published version: an append adds a delta version, a
     refresh or a purge writes a new base. On failure nothing is published, an error row
-    and a failed run row are logged, and the result says why.
+    and a failed run row are logged, and the result says why. A target with no version
+    yet fails the load, unless ``new_target_schema`` is given: then it starts empty
+    with that schema and the load creates it.
     """
     logger = logger or RunLogger(store)
     name = f"{owner}.{table}".lower()
     started = _dt.datetime.now()
     t0 = time.perf_counter()
     try:
-        target = store.read(name)
+        if new_target_schema is not None and not store.exists(name):
+            target = store.spark.createDataFrame([], new_target_schema)
+        else:
+            target = store.read(name)
         src, src_obs = _counted(ops.conform(source, target.schema))
         if method == "REF":
             old_rows = target.count()
