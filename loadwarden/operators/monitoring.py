@@ -89,15 +89,19 @@ def _r2(c: str) -> Column:
     return F.round(F.col(c), 2).cast("double")
 
 
-def finish_load_stats(agg: DataFrame, keys: Sequence[str] = RUN_GROUP) -> DataFrame:
-    """Turn :func:`run_aggregates` totals into the published load statistics."""
-    avg_sec = _r2("avg_sec")
+def _prediction(avg_sec: Column) -> Column:
     spread = F.col("min_age") < F.col("max_age")
     intercept = F.round(F.col("intercept"), 2)
-    pred = F.when(
+    return F.when(
         F.col("is_success") == "Y",
         F.when(spread & (intercept > 0), intercept).otherwise(avg_sec),
     ).cast("double")
+
+
+def finish_load_stats(agg: DataFrame, keys: Sequence[str] = RUN_GROUP, extra: Sequence[Column] = ()) -> DataFrame:
+    """Turn :func:`run_aggregates` totals into the published load statistics, plus any
+    ``extra`` columns computed from the same totals."""
+    avg_sec = _r2("avg_sec")
     return agg.select(
         *keys,
         F.col("num_entries").cast("bigint").alias("num_entries"),
@@ -107,8 +111,9 @@ def finish_load_stats(agg: DataFrame, keys: Sequence[str] = RUN_GROUP) -> DataFr
         avg_sec.alias("avg_elapsed_time_sec"),
         _r2("max_sec").alias("max_elapsed_time_sec"),
         F.when(F.col("n_points") == 1, F.lit(0.0)).otherwise(_r2("std_sec")).alias("std_elapsed_time_sec"),
-        pred.alias("pred_exec_time_sec"),
+        _prediction(avg_sec).alias("pred_exec_time_sec"),
         _r2("avg_rate").alias("avg_rows_per_sec"),
+        *extra,
     )
 
 
@@ -122,21 +127,19 @@ def load_stats(runs: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
 
 
 def duration_trend(runs: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
-    """Least-squares fit of duration on age per group, with the prediction load_stats uses."""
+    """Least-squares fit of duration on age per group, with the prediction load_stats uses.
+
+    Slope, intercept and fit are NULL unless the ages take at least two values."""
     agg = run_aggregates(runs, as_of)
     spread = F.col("min_age") < F.col("max_age")
-    stats = finish_load_stats(agg)
-    fitted = agg.select(
+    return agg.select(
         *RUN_GROUP,
         F.col("n_points").cast("bigint").alias("n_points"),
         F.when(spread, F.col("slope")).alias("slope"),
         F.when(spread, F.col("intercept")).alias("intercept"),
         F.when(spread, F.col("r2")).alias("r2"),
+        _prediction(_r2("avg_sec")).alias("prediction"),
     )
-    return fitted.join(
-        stats.select(*RUN_GROUP, F.col("pred_exec_time_sec").alias("prediction")),
-        [fitted[k].eqNullSafe(stats[k]) for k in RUN_GROUP],
-    ).select(*[fitted[k] for k in RUN_GROUP], "n_points", "slope", "intercept", "r2", "prediction")
 
 
 def success_stats(runs: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
@@ -146,9 +149,7 @@ def success_stats(runs: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
     """
     ok = runs.where(F.col("is_success") == "Y")
     agg = run_aggregates(ok, as_of)
-    return finish_load_stats(agg).join(
-        agg.select(*RUN_GROUP, F.col("last_success").alias("last_successful_load")), list(RUN_GROUP)
-    ).drop("is_success")
+    return finish_load_stats(agg, extra=[F.col("last_success").alias("last_successful_load")]).drop("is_success")
 
 
 def latest_durations(runs: DataFrame, n: int = 5) -> DataFrame:
