@@ -136,3 +136,28 @@ def test_fix_data_type_issues_retypes_each_minority_column_once(spark, fresh_wor
     retyped = {(r.owner, r.table_name, r.column_name): r.to_type for r in rows if r.action == "retype"}
     now = {(r.owner, r.table_name, r.column_name): r.full_data_type for r in fixed_usage.collect()}
     assert all(now[k] == t for k, t in retyped.items())
+
+
+def test_find_tables_filters(spark):
+    cols = spark.createDataFrame(
+        [_col("A", "T_1", "ID", "NUMBER"), _col("A", "TX1", "ID", "NUMBER"), _col("A", "V_1", "ID", "NUMBER"),
+         _col("B", "T_2", "ID", "NUMBER"), _col("A", "T_1", "Order Note", "VARCHAR2", 10)],
+        COLS,
+    )
+    objs = spark.createDataFrame(
+        [(None, "A", "T_1", "TABLE", "VALID", "c1"), (None, "A", "TX1", "TABLE", "VALID", None),
+         (None, "A", "V_1", "VIEW", "VALID", None), (None, "B", "T_2", "TABLE", "VALID", None),
+         ("LNK", "A", "T_1", "TABLE", "VALID", None)],
+        OBJS,
+    )
+
+    def names(**kw):
+        return sorted((r.owner, r.object_name) for r in cat.find_tables(cols, objs, ["id", "id"], **kw).collect())
+
+    assert names() == [("A", "TX1"), ("A", "T_1"), ("A", "V_1"), ("B", "T_2")]
+    assert names(owner=" a ") == [("A", "TX1"), ("A", "T_1"), ("A", "V_1")]
+    assert names(prefix="T_") == [("A", "T_1"), ("B", "T_2")]
+    assert names(kind="view") == [("A", "V_1")]
+    assert names(kind="T") == [("A", "TX1"), ("A", "T_1"), ("B", "T_2")]
+    quoted = cat.find_tables(cols, objs, ['"Order Note"', "ID"]).collect()
+    assert [(r.owner, r.object_name, r.comments) for r in quoted] == [("A", "T_1", "c1")]
