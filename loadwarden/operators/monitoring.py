@@ -317,3 +317,45 @@ def derive_metrics(wide: DataFrame) -> DataFrame:
         else:
             out.append(F.col(c))
     return wide.select(*out)
+
+
+def throughput_by_week(runs: DataFrame) -> DataFrame:
+    """Rows moved per second per target and week (weeks start on Monday), over successful
+    runs with a known duration, to spot loads that slow down before they fail.
+
+    ``rows_per_sec`` is the week's rows moved over its seconds, rounded to 2 places; NULL
+    when the week's runs took no measurable time.
+    """
+    ok = with_seconds(runs).where((F.col("is_success") == "Y") & F.col("elapsed_sec").isNotNull())
+    week = F.date_trunc("week", F.col("load_inst")).cast("date")
+    agg = ok.groupBy(*TARGET, week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum(F.col("num_inserted") + F.col("num_deleted")).alias("rows_moved"),
+        F.sum("elapsed_sec").alias("seconds"),
+    )
+    return agg.select(
+        *TARGET, "week_start", "runs", F.col("rows_moved").cast("bigint"),
+        F.col("seconds").cast(SECONDS_TYPE).alias("seconds"),
+        F.round(F.try_divide(F.col("rows_moved"), F.nullif(F.col("seconds"), F.lit(0))), 2).cast("double").alias("rows_per_sec"),
+    )
+
+
+def error_bursts(errors: DataFrame) -> DataFrame:
+    """Errors per code and hour with the first and last message of the hour and the number
+    of sessions hit, to see which failures come in bursts.
+
+    First and last are by time, ties broken by message text, so the result does not
+    depend on row order.
+    """
+    hour = F.date_trunc("hour", F.col("created_on")).cast("timestamp_ntz")
+    timed = errors.where(F.col("created_on").isNotNull() & F.col("code").isNotNull())
+    agg = timed.groupBy("code", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("errors"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.min(F.struct("created_on", "message")).alias("_first"),
+        F.max(F.struct("created_on", "message")).alias("_last"),
+    )
+    return agg.select(
+        "code", "hour", "errors", "sessions",
+        F.col("_first.message").alias("first_message"), F.col("_last.message").alias("last_message"),
+    )

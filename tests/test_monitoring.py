@@ -20,6 +20,8 @@ CASES = [
     (jobs.recent_errors, jobs.RECENT_ERRORS_SQL, 6),
     (jobs.pivot_metrics, jobs.PIVOT_METRICS_SQL, 6),
     (jobs.derive_metrics, jobs.DERIVE_METRICS_SQL, 6),
+    (jobs.load_throughput_trend, jobs.LOAD_THROUGHPUT_TREND_SQL, 6),
+    (jobs.error_burst_report, jobs.ERROR_BURST_REPORT_SQL, 6),
 ]
 
 
