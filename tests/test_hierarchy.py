@@ -204,3 +204,15 @@ def test_random_hierarchy_is_a_seeded_forest(spark):
     again = {r.id: r.prior_id for r in random_edges(spark.range(1).sparkSession, 300, 42).repartition(7).collect()}
     assert again == {i: p for i, (p, _) in raw.items()}
     assert {r.id: r.prior_id for r in random_edges(spark, 300, 43).collect()} != again
+
+
+def test_subtree_sizes_match_brute_force(spark, scale):
+    g = load_edges(scale)
+    paths = brute_paths(g)
+    desc, deepest = {v: 0 for v in paths}, {v: 0 for v in paths}
+    for v, p in paths.items():
+        for i, a in enumerate(p[:-1]):
+            desc[a] += 1
+            deepest[a] = max(deepest[a], len(p) - 1 - i)
+    got = {r.id: (r.descendants, r.max_depth_below) for r in jobs.hierarchy_subtree_sizes(spark, sf_dir(scale)).collect()}
+    assert got == {v: (desc[v], deepest[v]) for v in paths}
