@@ -211,6 +211,13 @@ CONFIG_COLUMN_CHANGES_SQL = _PAIRS_SQL + "\nUNION ALL\n".join(
     for i, c in enumerate(CONFIG_COLUMNS)
 )
 
+CONFIG_DRIFT_SUMMARY_SQL = f"""
+WITH c AS ({CONFIG_COLUMN_CHANGES_SQL})
+SELECT target_own, target_obj, column_name, count(*) AS changes,
+       min(modified_on) AS first_changed, max(modified_on) AS last_changed
+FROM c GROUP BY ALL
+"""
+
 
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
@@ -286,3 +293,8 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh = rows.join(store.read(name, CONFIG_CHANGES), list(rows.columns), "left_anti")
     store.append(name, fresh)
     return rows
+
+
+def config_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configured target and column: number of changes over the snapshot history."""
+    return q.drift_summary(q.column_changes(_versions(spark, data_dir)))

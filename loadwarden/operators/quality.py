@@ -353,3 +353,12 @@ def change_log(versions: DataFrame) -> DataFrame:
         F.lit(AUDIT_USER).alias("modified_by"), F.lit(AUDIT_CLIENT).alias("modified_through"),
         "modification_type", "modifications",
     )
+
+
+def drift_summary(changes: DataFrame) -> DataFrame:
+    """Per target and column: how often the column changed, and when first and last."""
+    return changes.groupBy("target_own", "target_obj", "column_name").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.min("modified_on").alias("first_changed"),
+        F.max("modified_on").alias("last_changed"),
+    )

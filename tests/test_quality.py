@@ -21,6 +21,7 @@ CASES = [
     (jobs.invalid_load_sources, jobs.INVALID_LOAD_SOURCES_SQL),
     (jobs.config_validation_report, jobs.CONFIG_VALIDATION_REPORT_SQL),
     (jobs.config_column_changes, jobs.CONFIG_COLUMN_CHANGES_SQL),
+    (jobs.config_drift_summary, jobs.CONFIG_DRIFT_SUMMARY_SQL),
 ]
 
 
