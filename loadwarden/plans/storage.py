@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from loadwarden.session import work_dir
 
+_LAST_SEQ = 0
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,8 +74,10 @@ class TableStore:
         return reader.parquet(*live)
 
     def _new_version(self, name: str, kind: str) -> str:
-        seq = f"{time.time_ns() // 1000:020d}"
-        return f"{self.path(name)}/{seq}-{kind}-{uuid.uuid4().hex[:12]}"
+        global _LAST_SEQ
+        # Versions sort by this sequence: wall-clock microseconds, kept strictly increasing.
+        _LAST_SEQ = max(time.time_ns() // 1000, _LAST_SEQ + 1)
+        return f"{self.path(name)}/{_LAST_SEQ:020d}-{kind}-{uuid.uuid4().hex[:12]}"
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Publish ``df`` as the table's whole new contents; returns the version folder."""
