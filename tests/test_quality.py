@@ -70,3 +70,39 @@ def test_rules_null_check_passes(spark):
     df = spark.createDataFrame([_cfg(is_active=None, load_method="UPD", archive_col_oper="=")], LOAD_CONFIG)
     rules = sorted(r.rule for r in q.rule_violations(df, q.config_rules()).collect())
     assert rules == ["archive_fields", "archive_oper_value", "load_method_value", "not_null_is_active"]
+
+
+def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
+    """Config rows and catalog below are made up for the test."""
+    from loadwarden.plans import config_audit
+    from loadwarden.plans.storage import TableStore
+    from loadwarden.schemas import CATALOG_OBJECTS
+
+    store = TableStore(spark)
+    before = [_cfg(target_obj="T1"), _cfg(target_obj="T2"), _cfg(target_obj="T3")]
+    store.replace(config_audit.CONFIG_TABLE, spark.createDataFrame(before, LOAD_CONFIG))
+    batch = spark.createDataFrame(
+        [_cfg(target_obj="t1 ", load_order=7),          # accepted update, names normalised
+         _cfg(target_obj="T2", load_method="UPD"),      # breaks a rule: keeps the stored row
+         _cfg(target_obj="T4", load_order=9)],          # new key; T3 is missing from the batch
+        LOAD_CONFIG,
+    )
+    objects = spark.createDataFrame(
+        [(None, "SRC", "V1", "VIEW", "VALID", None)]
+        + [(None, "DW", t, "TABLE", "VALID", None) for t in ("T1", "T2", "T3", "T4")],
+        CATALOG_OBJECTS,
+    )
+    as_of = dt.datetime(2024, 2, 1)
+    merged = config_audit.merge_config(store, batch, objects, as_of)
+    got = {(r.target_obj, r.load_order, r.load_method) for r in merged.collect()}
+    assert got == {("T1", 7, "REF"), ("T2", 1, "REF"), ("T4", 9, "REF")}
+    audit = {(r.target_obj, r.modification_type, r.modifications) for r in store.read(config_audit.CHANGE_LOG).collect()}
+    assert audit == {
+        ("T1", "UPDATE", "LOAD_ORDER: 1>7"),
+        ("T3", "DELETE", "NULL,SRC,V1,DW,T3,1,REF,MASTER,Y,NULL,NULL,NULL"),
+        ("T4", "INSERT", "NULL,SRC,V1,DW,T4,9,REF,MASTER,Y,NULL,NULL,NULL"),
+    }
+    rejected = store.read(config_audit.CONFIG_TABLE + "_quarantine").collect()
+    assert [(r.target_obj, r.reasons) for r in rejected] == [("T2", "load_method_value")]
+    config_audit.merge_config(store, batch, objects, as_of)
+    assert store.read(config_audit.CHANGE_LOG).count() == 3
