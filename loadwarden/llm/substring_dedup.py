@@ -23,23 +23,23 @@ from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
 from loadwarden.llm.fragments import PACKED, Packer, as_sent, fragment_bits, shared_keys
-from loadwarden.llm.wordhash import mix, pieces, split_words, text_ranges, word_windows
+from loadwarden.llm.wordhash import Piece, mix, pieces, split_words, text_ranges, word_windows
 
-ROUNDS = 6
+ROUNDS = 4
 _U = np.uint64
 
 
 def recompress(name: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> Iterator[tuple[np.ndarray, ...]]:
     """Levels of symbols over words: names, and the half-open range of words that decided each.
 
-    A range that depends on where the text begins or ends reaches one word past that edge.
+    A range that depends on where the text begins or ends reaches one word past that edge; the
+    last two arrays are those places, one word before the text and one after it.
     """
-    n = name.size
-    lows = np.searchsorted(text, text) - 1
-    highs = np.searchsorted(text, text, "right") + 1
-    left, right = np.arange(n), np.arange(1, n + 1)
-    low, high = lows, highs
-    yield name, left, right
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    count = np.diff(np.append(first, name.size))
+    low, high = np.repeat(first - 1, count), np.repeat(first + count + 1, count)
+    left, right = np.arange(name.size), np.arange(1, name.size + 1)
+    yield name, left, right, low, high
     for level in range(1, rounds + 1):
         # Runs of one name become one symbol. That one ends here is up to both neighbours.
         at = np.flatnonzero(np.concatenate([[True], (name[1:] != name[:-1]) | (low[1:] != low[:-1])]))
@@ -55,7 +55,7 @@ def recompress(name: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> Iter
         left = np.where(second_half, _before(left, low), left)[keep]
         right = np.where(second_half, right, _after(right, high))[keep]
         name, low, high = np.where(pair, joined, name)[keep], low[keep], high[keep]
-        yield name, left, right
+        yield name, left, right, low, high
 
 
 def _before(left: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -68,24 +68,38 @@ def _after(right: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def window_symbols(name: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all windows, and for each its symbol and that symbol's place."""
-    if name.size < width:
-        return np.zeros(0, np.int64), np.zeros(0, _U), np.zeros(0, np.int64)
-    start = np.flatnonzero(text[: name.size - width + 1] == text[width - 1 :])
-    symbol, place = np.zeros(start.size, _U), np.zeros(start.size, np.int64)
-    rest = np.arange(start.size)
-    for level, (names, left, right) in reversed(list(enumerate(recompress(name, text)))):
-        first = np.searchsorted(left, start[rest])
-        inside = np.minimum(first, names.size - 1)
-        found = (first < names.size) & (right[inside] <= start[rest] + width)
-        symbol[rest[found]] = mix(names[inside[found]] + _U(level))
-        place[rest[found]] = inside[found] * (ROUNDS + 1) + level
-        rest = rest[~found]
-    return start, symbol, place
-
+    """Symbols that stand for windows, each with its first and last window (by starting word).
 
-def _shared_of(known: list[bytes] | None) -> np.ndarray:
-    return np.sort(np.frombuffer(b"".join(known or []), _U))
+    A window's symbol is the first one inside it of the highest level that has one.
+    """
+    if name.size < width:
+        return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    levels = []
+    rest = np.zeros(name.size + 1, bool)
+    rest[: name.size - width + 1] = text[: name.size - width + 1] == text[width - 1 :]
+    for level, (names, left, right, low, high) in reversed(list(enumerate(recompress(name, text)))):
+        first = np.maximum(np.concatenate([[-1], left[:-1]]), low) + 1
+        first = np.maximum(first, right - width)
+        last = np.minimum(left, high - 1 - width)
+        some = np.flatnonzero(first <= last)
+        first, last = first[some], last[some]
+        so_far = np.concatenate([[0], np.cumsum(rest)])
+        used = so_far[last + 1] > so_far[first]
+        some, first, last = some[used], first[used], last[used]
+        levels.append((mix(names[some] + _U(level)), first, last))
+        rest &= ~_covered(first, last, rest.size)
+    return tuple(np.concatenate(x) for x in zip(*levels))
+
+
+def _covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Which places lie in any of the ranges (ends included)."""
+    return np.cumsum(np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1))[:size] > 0
+
+
+def _known(column: pa.Array, piece: Piece) -> np.ndarray:
+    """Keys known to repeat in the corpus, of all texts of a piece."""
+    rows = column.slice(piece.first, piece.bounds.size - 1)
+    return np.unique(np.frombuffer(b"".join(rows.flatten().to_pylist()), _U))
 
 
 def _is_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -94,8 +108,8 @@ def _is_in(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), known.size - 1)] == keys
 
 
-def _collected(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("id").agg(F.collect_list("keys").alias("known"))
+def _collected(shared: DataFrame, key: str, known: str) -> DataFrame:
+    return shared.groupBy(column("id").alias(key)).agg(F.collect_list("keys").alias(known))
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "text") -> DataFrame:
@@ -116,54 +130,51 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "te
             ids = batch.column("id").to_numpy()
             for piece in pieces(batch.column("text")):
                 words = split_words(piece)
-                start, symbol, place = window_symbols(words.name, words.text, width)
-                if start.size:
-                    own = words.text[start]
-                    new = np.concatenate([[True], (np.diff(place) != 0) | (np.diff(own) != 0)])
-                    yield from packer.add(ids[piece.first + own[new]], symbol[new])
+                symbol, first, _ = window_symbols(words.name, words.text, width)
+                order = np.argsort(first)
+                yield from packer.add(ids[piece.first + words.text[first[order]]], symbol[order])
         yield packer.flush()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(bits)
         for batch in batches:
-            ids, known = batch.column("id").to_numpy(), batch.column("known").to_pylist()
-            for piece in pieces(batch.column("text")):
+            ids, known = batch.column(key).to_numpy(), batch.column(known_col)
+            for piece in pieces(batch.column(text_col)):
                 words = split_words(piece)
-                start, symbol, _ = window_symbols(words.name, words.text, width)
-                hashes, symbol = word_windows(words.name, width), as_sent(symbol, bits)
-                cuts = text_ranges(words.text[start], piece.bounds.size - 1)
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    again = start[a:b][_is_in(symbol[a:b], _shared_of(known[piece.first + i]))]
-                    yield from packer.add(np.full(again.size, ids[piece.first + i]), hashes[again])
+                symbol, first, last = window_symbols(words.name, words.text, width)
+                again = _is_in(as_sent(symbol, bits), _known(known, piece))
+                start = np.flatnonzero(_covered(first[again], last[again], words.name.size))
+                yield from packer.add(ids[piece.first + words.text[start]], word_windows(words.name, width)[start])
         yield packer.flush()
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known, out, counts, gone = batch.column(known_col).to_pylist(), [], [], []
+            out, counts, gone = [], [], []
             for piece in pieces(batch.column(text_col)):
-                words = split_words(piece)
-                hashes, raw = as_sent(word_windows(words.name, width), bits), piece.data.tobytes()
-                cuts = text_ranges(words.text, piece.bounds.size - 1)
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    edges = np.zeros(b - a + 1, np.int64)
-                    if known[piece.first + i] and b - a >= width:
-                        at = np.flatnonzero(_is_in(hashes[a : b - width + 1], _shared_of(known[piece.first + i])))
-                        edges[at] += 1
-                        edges[at + width] -= 1
-                    kept = np.flatnonzero(np.cumsum(edges[:-1]) == 0) + a
-                    out.append(b" ".join([raw[s:e] for s, e in zip(words.start[kept].tolist(), words.end[kept].tolist())]).decode())
+                words, known = split_words(piece), _known(batch.column(known_col), piece)
+                whole = words.text[: max(words.name.size - width + 1, 0)] == words.text[width - 1 :]
+                start = np.flatnonzero(whole & _is_in(as_sent(word_windows(words.name, width), bits), known))
+                dropped = _covered(start, start + width - 1, words.name.size)
+                cuts, raw = text_ranges(words.text, piece.bounds.size - 1), piece.data.tobytes()
+                for a, b in zip(cuts, cuts[1:]):
+                    kept = np.flatnonzero(~dropped[a:b]) + a
+                    spans = zip(words.start[kept].tolist(), words.end[kept].tolist())
+                    out.append(b" ".join([raw[s:e] for s, e in spans]).decode())
                     counts.append(b - a)
                     gone.append(b - a - kept.size)
             columns = [pa.array(out, pa.string()) if c == text_col else batch.column(c) for c in keep]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), pa.array(gone, pa.int64())], names=[*keep, "n_words", "n_removed"])
+            columns += [pa.array(counts, pa.int64()), pa.array(gone, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keep, "n_words", "n_removed"])
 
     keep = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    candidates = texts.join(_collected(shared_keys(texts.mapInArrow(symbols, PACKED), between_ids=False)), "id")
-    repeated = _collected(shared_keys(candidates.mapInArrow(windows, PACKED), between_ids=False))
-    key, known_col = unused_name(docs, "row_key"), unused_name(docs, "known")
-    rows = docs.withColumn(key, row_key(docs)).join(repeated.toDF(key, known_col), key, "left")
+    key = unused_name(docs, "row_key")
+    known_col = unused_name(docs, "known")
+    rows = docs.withColumn(key, row_key(docs))
+    # Both joins take the same rows by the same key, so Spark moves the texts once.
+    candidates = rows.join(_collected(shared_keys(texts.mapInArrow(symbols, PACKED), between_ids=False), key, known_col), key)
+    repeated = _collected(shared_keys(candidates.mapInArrow(windows, PACKED), between_ids=False), key, known_col)
     counts = [F.lit(0).cast("long").alias(c) for c in ("n_words", "n_removed")]
-    return rows.select(*map(column, [*keep, known_col])).mapInArrow(cleaned, docs.select(*map(column, keep), *counts).schema)
+    return rows.join(repeated, key, "left").mapInArrow(cleaned, docs.select(*map(column, keep), *counts).schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

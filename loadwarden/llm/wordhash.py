@@ -7,6 +7,7 @@ same in every task and run.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,9 +22,12 @@ _U = np.uint64
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
+    x = x ^ (x >> _U(30))
+    x *= _U(0xBF58476D1CE4E5B9)
+    x ^= x >> _U(27)
+    x *= _U(0x94D049BB133111EB)
+    x ^= x >> _U(31)
+    return x
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -33,15 +37,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=_U)
 
 
-BYTE_VALUES = mix(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
-FOLDED_VALUES = BYTE_VALUES.copy()
-FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
+# Byte classes as translation tables: 0 between words, else the byte to hash.
+# Words are runs of anything but space and the control characters tab to carriage return.
+WORDS = bytes(0 if b == 0x20 or 0x09 <= b <= 0x0D else max(b, 1) for b in range(256))
+WORDS_FOLDED = WORDS[:65] + WORDS[97:123] + WORDS[91:]
 
-# A word is a run of bytes other than space and the control characters tab to carriage return.
-NOT_SPACE = np.ones(256, dtype=bool)
-NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
-
-_LETTER_BASE = 0x9E3779B97F4A7C15 | 1
+_LONG = 64
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=_U)
 _WORD_BASE = 0xD6E8FEB86659FD93
 _WORD_BASE_INVERSE = pow(_WORD_BASE, -1, 1 << 64)
 
@@ -79,27 +81,37 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         at = to
 
 
-def split_words(piece: Piece, inside: np.ndarray = NOT_SPACE, values: np.ndarray = BYTE_VALUES) -> Words:
-    data, bounds = piece.data, piece.bounds
-    if data.size == 0:
-        none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, _U))
-    within = inside[data]
-    begins, finishes = within.copy(), within.copy()
-    begins[1:] &= ~within[:-1]
-    finishes[:-1] &= ~within[1:]
-    first = bounds[:-1][bounds[:-1] < data.size]
-    begins[first] = within[first]
-    finishes[bounds[1:] - 1] = within[bounds[1:] - 1]
+def split_words(piece: Piece, table: bytes = WORDS) -> Words:
+    """Words of a piece; ``table`` maps bytes between words to 0 and others to what is hashed."""
+    bounds, size = piece.bounds, piece.data.size
+    letters = np.zeros(size + 8, np.uint8)
+    letters[:size] = np.frombuffer(piece.data.tobytes().translate(table), np.uint8)
+    within = letters[: size + 1] != 0
+    begins, finishes = within[:-1].copy(), within[:-1].copy()
+    begins[1:] &= ~within[:-2]
+    finishes[:-1] &= ~within[1:-1]
+    edges = bounds[(bounds > 0) & (bounds < size)]
+    begins[edges] = within[edges]
+    finishes[edges - 1] = within[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    text = np.searchsorted(bounds, start, "right") - 1
-    if start.size == 0:
-        return Words(start, end, text, np.zeros(0, _U))
-    length = end - start
-    at = np.cumsum(length) - length
-    place = np.arange(int(length.sum())) - np.repeat(at, length)
-    letters = values[data[within]] * powers(_LETTER_BASE, int(length.max()))[place]
-    return Words(start, end, text, mix(np.add.reduceat(letters, at)))
+    counts = np.diff(np.searchsorted(start, bounds))
+    text = np.repeat(np.arange(counts.size), counts)
+    return Words(start, end, text, _names(letters, start, end - start))
+
+
+def _names(letters: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of each word from eight bytes at a time; the few very long words one by one."""
+    eights = np.ndarray((max(letters.size - 7, 0),), _U, letters, strides=(1,))
+    name = mix((eights[start] & _MASKS[np.minimum(length, 8)]) + length.astype(_U) * _U(0x9E3779B97F4A7C15))
+    for at in range(8, _LONG, 8):
+        more = np.flatnonzero(length > at)
+        if not more.size:
+            return name
+        name[more] = mix(name[more] + (eights[start[more] + at] & _MASKS[np.minimum(length[more] - at, 8)]))
+    for i in np.flatnonzero(length > _LONG).tolist():
+        word = letters[start[i] : start[i] + length[i]].tobytes()
+        name[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    return name
 
 
 def word_windows(name: np.ndarray, width: int) -> np.ndarray:
