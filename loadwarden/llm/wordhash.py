@@ -30,11 +30,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, dtype=_U)
-    out[:1] = 1
-    return np.cumprod(out, dtype=_U)
+    """base**0 .. base**(n-1) modulo 2**64, kept from one piece to the next."""
+    known = _powers.get(base)
+    if known is None or known.size < n:
+        known = np.full(max(n, 1 << 16), base, dtype=_U)
+        known[0] = 1
+        known = np.cumprod(known, dtype=_U)
+        if n <= 2 * PIECE_BYTES:
+            _powers[base] = known
+    return known[:n]
 
 
 # Byte classes as translation tables: 0 between words, else the byte to hash.
