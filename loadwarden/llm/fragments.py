@@ -25,9 +25,14 @@ _SHARED_ARROW = pa.schema([("id", pa.int64()), ("keys", pa.binary()), ("spread",
 _U = np.uint64
 
 
-def fragment_bits(spark: SparkSession) -> int:
-    """Two to this power ranges: at least one for each shuffle partition, 65,536 at most."""
-    return min(16, max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()))
+def fragment_bits(spark: SparkSession, partitions_each: int = 1) -> int:
+    """Two to this power ranges: at least one for so many shuffle partitions, 65,536 at most.
+
+    Answers come back as one row for each document and range, so a job that sends few keys for
+    its texts does better with fewer ranges.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(16, max(3, ((partitions - 1) // partitions_each).bit_length()))
 
 
 class Packer:

@@ -103,9 +103,12 @@ def _candidates(texts: DataFrame, sizes: DataFrame, width: int, percent: int) ->
 
 
 def _can_link(a: str, b: str, percent: int) -> Column:
-    """Whether two sets could reach the threshold if the smaller shared part were common to both."""
+    """Whether two sets whose first common n-gram is this one could reach the threshold.
+
+    What stands before it in the order is then in one of them only, which leaves ``room``.
+    """
     c = F.col
-    return (100 + percent) * F.least(c(f"{a}.shared"), c(f"{b}.shared")) >= percent * (c(f"{a}.n") + c(f"{b}.n"))
+    return (100 + percent) * F.least(c(f"{a}.room"), c(f"{b}.room")) >= percent * (c(f"{a}.n") + c(f"{b}.n"))
 
 
 def _linked(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -121,8 +124,11 @@ def _linked(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
 
 def _class_roots(candidates: DataFrame, percent: int) -> DataFrame:
     """``id`` and ``root`` of all classes with a link."""
-    postings = candidates.select("id", "n", "shared", "common", F.explode("rare").alias("key"))
-    typical = F.max_by(F.struct("id", "n", "shared"), F.struct("common", "id"))
+    complete = (F.col("shared") / F.col("n")).alias("complete")
+    postings = candidates.select("id", "n", "shared", complete, "common", F.posexplode("rare").alias("place", "key"))
+    postings = postings.select("id", "n", "complete", "common", "key", (F.col("shared") - F.col("place")).alias("room"))
+    # The most typical text has all its n-grams in others too, and the most widespread ones.
+    typical = F.max_by(F.struct("id", "n", "room"), F.struct("complete", "common", "id"))
     hubs = postings.groupBy("key").agg(typical.alias("hub"), F.count("*").alias("many")).where("many > 1").select("key", "hub.*")
     first = postings.alias("x").join(hubs.alias("h"), "key").where("x.id != h.id").where(_can_link("x", "h", percent))
     links = checkpoint(_linked(first.select(F.col("x.id").alias("a"), F.col("h.id").alias("b")).distinct(), candidates, percent))
@@ -130,9 +136,9 @@ def _class_roots(candidates: DataFrame, percent: int) -> DataFrame:
 
     placed = postings.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = placed.groupBy("key").agg(F.min("n").alias("least_n"), F.count("*").alias("many")).where("many > 1")
-    able = placed.join(groups, "key").where((100 + percent) * F.col("shared") >= percent * (F.col("n") + F.col("least_n")))
+    able = placed.join(groups, "key").where((100 + percent) * F.col("room") >= percent * (F.col("n") + F.col("least_n")))
     split = able.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    able = checkpoint(able.join(split, "key").select("key", "id", "n", "shared", "root"))
+    able = checkpoint(able.join(split, "key").select("key", "id", "n", "room", "root"))
     x, y = able.alias("x"), able.alias("y")
     more = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & _can_link("x", "y", percent))
     more = _linked(more.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), candidates, percent)

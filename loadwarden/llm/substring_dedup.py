@@ -121,7 +121,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "te
     (input columns of those names are replaced). A null text reads as empty; repeated rows are
     copies of each other; texts under ``width`` words stay as they are but for white space.
     """
-    bits = fragment_bits(docs.sparkSession)
+    bits = fragment_bits(docs.sparkSession, partitions_each=4)
     texts = docs.select(row_key(docs).alias("id"), column(text_col).alias("text"))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
