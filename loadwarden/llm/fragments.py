@@ -26,13 +26,15 @@ _U = np.uint64
 
 
 def fragment_bits(spark: SparkSession, partitions_each: int = 1) -> int:
-    """Two to this power ranges: at least one for so many shuffle partitions, 65,536 at most.
+    """Two to this power ranges: one for so many shuffle partitions, and 65,536 at most.
+
+    There are 32 at least for one partition each, so that small inputs use many cores.
 
     Answers come back as one row for each document and range, so a job that sends few keys for
     its texts does better with fewer ranges.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(16, max(3, ((partitions - 1) // partitions_each).bit_length()))
+    return min(16, max(5 if partitions_each == 1 else 3, ((partitions - 1) // partitions_each).bit_length()))
 
 
 class Packer:

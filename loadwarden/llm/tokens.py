@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus
+from loadwarden.session import checkpoint
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = {"<|endoftext|>": 50256}
@@ -57,7 +58,7 @@ def context_totals(histogram: DataFrame, block: int = 1024) -> DataFrame:
     part of all documents that fit, so the first row to reach q holds the q-quantile of length.
     ``total_tokens``: the whole corpus. Sums run inside blocks of lengths and then over the blocks.
     """
-    own = histogram.withColumn("block", F.floor(F.col("length") / block)).withColumn("tokens", F.col("length") * F.col("documents"))
+    own = checkpoint(histogram).withColumn("block", F.floor(F.col("length") / block)).withColumn("tokens", F.col("length") * F.col("documents"))
     above = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = own.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t")).select(
