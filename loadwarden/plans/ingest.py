@@ -102,6 +102,9 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
     A row breaking a table rule is quarantined with its rules. Among rule-abiding rows,
     a key held by more than one distinct row is a conflict: every row of that key is
     quarantined and leaves the table, including rows stored by earlier batches.
+
+    The batch joins the landing table last. After a stop at any step its rows are new again,
+    and running it once more leaves what an undisturbed run would have.
     """
     raw_cols = [f.name for f in LOAD_RUNS.fields]
     landing, quarantine = f"{table}_landing", f"{table}_quarantine"
@@ -110,12 +113,11 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
     if seen is not None:
         new = not_stored(new, seen, raw_cols)
     new = checkpoint(new)
-    store.append(landing, new)
-    landed = _read_or_empty(store, landing, LOAD_RUNS)
+    landed = new if seen is None else seen.unionByName(new)
 
     tagged_new = new.withColumn("_rules", _rule_tags())
     broken = tagged_new.where(F.size("_rules") > 0).select(*raw_cols, F.array_join("_rules", ",").alias("reasons"))
-    store.append(quarantine, broken)
+    _append_new(store, quarantine, broken, with_reasons(LOAD_RUNS))
 
     touched = tagged_new.where(F.size("_rules") == 0).select(*RUN_KEY).distinct()
     candidates = (
@@ -134,10 +136,11 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
 
     if not store.exists(table):
         store.replace(table, accepted)
-        return
-    current = store.read(table, RUN_LOG_TABLE)
-    displaced = current.join(touched, list(RUN_KEY), "left_semi")
-    if displaced.isEmpty():
-        store.append(table, accepted)
     else:
-        store.replace(table, current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted))
+        current = store.read(table, RUN_LOG_TABLE)
+        displaced = current.join(touched, list(RUN_KEY), "left_semi")
+        if displaced.isEmpty():
+            store.append(table, accepted)
+        else:
+            store.replace(table, current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted))
+    store.append(landing, new)

@@ -66,7 +66,7 @@ class RunLogger:
         self.store.append(RUN_LOG, self.spark.createDataFrame([row], LOAD_RUNS))
 
     def error(self, code: int, message: str, trace: str) -> None:
-        row = (_dt.datetime.now(), self.user, code, message[:4000], None, None, message, trace,
+        row = (_dt.datetime.now(), self.user, code, message, None, None, message, trace,
                None, None, "loadwarden", None, None)
         self.store.append(ERROR_LOG, self.spark.createDataFrame([row], RUN_ERRORS))
 

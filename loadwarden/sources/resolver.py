@@ -42,6 +42,8 @@ class SourceResolver:
             matches = [v for k, v in self.links.items() if k.startswith(link.upper())]
             if not matches:
                 raise UnknownLink(link)
+            if len(matches) > 1:
+                raise ValueError(f"link {link} fits {len(matches)} configured links")
             spec = matches[0]
         if isinstance(spec, TableStore):
             return spec.read(qualified.lower())

@@ -8,9 +8,11 @@ import pytest
 
 from loadwarden.jobs import ingest as jobs
 from loadwarden.jobs.monitoring import LOAD_STATS_SQL
+from loadwarden.plans.ingest import ingest_run_rows
 from loadwarden.plans.storage import TableStore
 from loadwarden.session import as_of
 from loadwarden.sources.streams import stream_table
+from loadwarden.sources.tables import read_table
 from loadwarden.streaming import ingest as streams
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows
@@ -45,6 +47,44 @@ def _split_files(src: str, dest: str, parts: int, name: str) -> list[str]:
     return out
 
 
+class Stopped(Exception):
+    pass
+
+
+class StoppingStore(TableStore):
+    """Fails right after it has published so many tables."""
+
+    def __init__(self, spark, root, steps):
+        super().__init__(spark, root)
+        self.steps = steps
+
+    def _count(self, version):
+        self.steps -= 1
+        if self.steps == 0:
+            raise Stopped
+        return version
+
+    def append(self, name, df):
+        return self._count(super().append(name, df))
+
+    def replace(self, name, df):
+        return self._count(super().replace(name, df))
+
+
+@pytest.mark.parametrize("steps", [1, 2, 3, 4])
+def test_run_log_ingest_survives_a_stop(spark, fresh_work, steps):
+    runs = read_table(spark, sf_dir("sf0.001"), "load_runs")
+    root = os.path.join(fresh_work, "stopped")
+    with pytest.raises(Stopped):
+        ingest_run_rows(StoppingStore(spark, root, steps), runs)
+    stopped, whole = TableStore(spark, root), TableStore(spark, os.path.join(fresh_work, "whole"))
+    ingest_run_rows(stopped, runs)
+    ingest_run_rows(whole, runs)
+    for table in ("load_runs", "load_runs_quarantine"):
+        a, b = stopped.read(table), whole.read(table)
+        assert b.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_run_log_stream_restart(spark, fresh_work):
     """Files arrive in two waves with a stop in between; the end state equals the batch job."""
     base = tempfile.mkdtemp(prefix="arrivals-")
