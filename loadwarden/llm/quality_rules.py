@@ -95,9 +95,9 @@ def judge(measured: DataFrame, limits: DataFrame, by: tuple[str, ...]) -> DataFr
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The input without documents that fail the base rules or their group's limits."""
-    measured = measure_quality(docs, text_col)
-    slim = measure_quality(docs.select(*map(column, dict.fromkeys((*by, text_col)))), text_col)
-    limits = checkpoint(adaptive_limits(slim, by))
+    # Written once: a filter on the verdict would otherwise repeat the measures inside itself.
+    measured = checkpoint(measure_quality(docs, text_col))
+    limits = checkpoint(adaptive_limits(measured, by))
     return judge(measured, limits, by).where("kept").select("doc.*")
 
 
