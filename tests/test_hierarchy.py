@@ -163,8 +163,8 @@ def test_hand_worked_forest(spark):
     rows = [(1, None, Decimal("0.50")), (2, 1, Decimal("0.25")), (3, 2, Decimal("0.50")), (4, 1, Decimal("0.35")),
             (5, None, Decimal("1.00")), (6, 99, Decimal("0.50"))]
     edges = spark.createDataFrame(rows, EDGE_COLS)
-    paths = h.forest_paths(edges)
-    walk = {r.id: (r.lvl, r.root_id, r.path) for r in h.walk(paths).collect()}
+    paths = h.forest_paths(edges, "weights")
+    walk = {r.id: (r.lvl, r.root_id, r.path) for r in h.walk(h.forest_paths(edges)).collect()}
     assert walk == {1: (1, 1, "/1"), 2: (2, 1, "/1/2"), 3: (3, 1, "/1/2/3"), 4: (2, 1, "/1/4"), 5: (1, 5, "/5")}
     prods = {r.id: (r.rounded, r.stepwise) for r in h.path_products(paths).collect()}
     assert prods[3] == (Decimal("0.06"), Decimal("0.07"))
@@ -188,7 +188,7 @@ def test_hand_worked_cycles(spark):
 def test_unknown_method_is_an_error(spark):
     edges = spark.createDataFrame([(1, None, Decimal("0.5"))], EDGE_COLS)
     with pytest.raises(ValueError):
-        h.mean_path_product(h.path_products(h.forest_paths(edges)), methods=("median",))
+        h.mean_path_product(h.path_products(h.forest_paths(edges, "weights")), methods=("median",))
 
 
 def test_random_hierarchy_is_a_seeded_forest(spark):
@@ -216,3 +216,27 @@ def test_subtree_sizes_match_brute_force(spark, scale):
             deepest[a] = max(deepest[a], len(p) - 1 - i)
     got = {r.id: (r.descendants, r.max_depth_below) for r in jobs.hierarchy_subtree_sizes(spark, sf_dir(scale)).collect()}
     assert got == {v: (desc[v], deepest[v]) for v in paths}
+
+
+def test_exact_products_equal_integer_arithmetic(spark):
+    """100,000 random paths of 18 to 70 weights, and products that end on a rounding tie."""
+    import random
+
+    rng = random.Random(7)
+    low = [rng.choice((5, 30, 60, 80)) for _ in range(100_000)]
+    paths = [[rng.randint(low[i], 100) for _ in range(rng.randint(18, 70))] for i in range(100_000)]
+    paths += [[50] * 31, [50] * 31 + [100] * 40, [50], [5, 10], [100] * 18, [0, 100]]
+    rows = [(i, "".join(f",{w // 100}.{w % 100:02d}" for w in p)) for i, p in enumerate(paths)]
+    df = spark.createDataFrame(rows, "id bigint, weights string").repartition(8)
+    got = {r.id: (r.exact, r.rounded) for r in h.path_products(df).collect()}
+
+    def rounded(path, places):
+        number, unit = 10**places, 100 ** len(path)
+        for w in path:
+            number *= w
+        return (2 * number + unit) // (2 * unit)
+
+    for i, p in enumerate(paths):
+        exact, two = got[i]
+        assert int(exact.scaleb(30)) == rounded(p, 30), p
+        assert int(two.scaleb(2)) == rounded(p, 2), p
