@@ -109,15 +109,18 @@ def normalise_config(conf: DataFrame, keep_text: Sequence[str] = ()) -> DataFram
     return conf.select(*out)
 
 
-def load_plan(conf: DataFrame, category: str | None = None, resume_at: int | None = None) -> DataFrame:
+def load_plan(
+    conf: DataFrame, category: str | None = None, resume_at: int | None = None, keep_text: Sequence[str] = (),
+) -> DataFrame:
     """Active configuration rows in the order a batch load runs them, numbered by ``step``.
 
     Sorted by category (NULL last), order, target, then the other columns; duplicates
-    after normalisation count once; rows for one target twice both stay.
+    after normalisation count once; rows for one target twice both stay. Columns in
+    ``keep_text`` stay as stored.
     """
     from loadwarden.functions.ordering import with_positions
 
-    rows = normalise_config(conf.select(*CONFIG_COLUMNS)).distinct().where(F.col("is_active") == "Y")
+    rows = normalise_config(conf.select(*CONFIG_COLUMNS), keep_text).distinct().where(F.col("is_active") == "Y")
     if category is not None:
         rows = rows.where(F.col("load_category") == category.strip(" ").upper())
     if resume_at is not None:

@@ -325,9 +325,12 @@ def column_changes(versions: DataFrame) -> DataFrame:
     )
 
 
-def change_log(versions: DataFrame) -> DataFrame:
+def change_log(versions: DataFrame, author: str = AUDIT_USER, client: str = AUDIT_CLIENT) -> DataFrame:
     """Change-log rows between consecutive copies: UPDATE with ``COLUMN: old>new`` items for
-    keys with one distinct row on each side, else INSERT and DELETE with all values."""
+    keys with one distinct row on each side, else INSERT and DELETE with all values.
+
+    ``author`` and ``client`` say who changed the configuration and through which program;
+    the log keeps 100 characters of each."""
     per_row = _pair_sides(versions)
     summary = _key_summary(per_row)
     upd = _updates(summary)
@@ -350,7 +353,7 @@ def change_log(versions: DataFrame) -> DataFrame:
     )
     return updates.unionByName(others).select(
         F.col("k_own").alias("target_own"), F.col("k_obj").alias("target_obj"), F.col("pair_ts").alias("modified_on"),
-        F.lit(AUDIT_USER).alias("modified_by"), F.lit(AUDIT_CLIENT).alias("modified_through"),
+        F.lit(author[:100]).alias("modified_by"), F.lit(client[:100]).alias("modified_through"),
         "modification_type", "modifications",
     )
 

@@ -1,8 +1,7 @@
 """Configuration changes with an audit trail: a validated merge of a new configuration
 batch, and the change log kept as configuration copies arrive.
 
-Both publish the configuration as a new table version and append change-log rows that
-are not in the log yet, so repeating a merge or replaying a copy adds nothing twice.
+Repeating a merge or replaying a copy adds nothing twice.
 """
 
 from __future__ import annotations
@@ -14,22 +13,30 @@ from pyspark.sql import functions as F
 
 from loadwarden.operators.loads import normalise_config
 from loadwarden.operators.monitoring import ntz
-from loadwarden.operators.quality import change_log, config_rules, config_versions, dangling_references, rule_violations
+from loadwarden.operators.quality import (
+    AUDIT_CLIENT,
+    AUDIT_USER,
+    change_log,
+    config_rules,
+    config_versions,
+    dangling_references,
+    rule_violations,
+)
 from loadwarden.plans.ingest import not_stored
 from loadwarden.plans.storage import TableStore
 from loadwarden.schemas import CONFIG_CHANGES, CONFIG_COLUMNS, CONFIG_SNAPSHOTS, LOAD_CONFIG
+from loadwarden.session import checkpoint
 
 CONFIG_TABLE = "load_config"
 CHANGE_LOG = "config_changes"
 KEY = ["target_own", "target_obj"]
 
 
-def append_changes(store: TableStore, rows: DataFrame, table: str = CHANGE_LOG) -> None:
-    """Append change-log rows that the log does not hold yet."""
-    fresh = rows
+def append_new(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Append the rows that the table does not hold yet."""
     if store.exists(table):
-        fresh = not_stored(rows, store.read(table, CONFIG_CHANGES), list(rows.columns))
-    store.append(table, fresh)
+        rows = not_stored(rows, store.read(table, rows.schema), rows.columns)
+    store.append(table, rows)
 
 
 def merge_plan(before: DataFrame, batch: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,40 +64,48 @@ def merge_plan(before: DataFrame, batch: DataFrame, objects: DataFrame) -> tuple
     return accepted.unionByName(kept), rejected
 
 
-def merge_config(store: TableStore, batch: DataFrame, objects: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def merge_config(
+    store: TableStore, batch: DataFrame, objects: DataFrame, as_of: _dt.datetime,
+    author: str = AUDIT_USER, client: str = AUDIT_CLIENT,
+) -> DataFrame:
     """Apply a configuration batch to the stored configuration as a validated merge.
 
-    Rejected rows are quarantined, the merged configuration is published as one new
-    version, and the changes against the previous configuration are appended to the
-    change log with time ``as_of``.
+    Rejected rows are quarantined, the changes against the previous configuration are
+    appended to the change log with time ``as_of``, and the merged configuration is
+    published last as one new version, so a merge stopped on the way can be repeated.
+    Changes are taken between normalised rows: a difference in case or padding is none.
     """
     before = store.read(CONFIG_TABLE, LOAD_CONFIG)
     merged, rejected = merge_plan(before, batch, objects)
-    store.append(f"{CONFIG_TABLE}_quarantine", rejected)
-    old = before.select(ntz(as_of - _dt.timedelta(microseconds=1)).alias("snap_ts"), *CONFIG_COLUMNS)
-    audit = change_log(config_versions(old, merged, as_of))
-    append_changes(store, audit)
+    merged = checkpoint(merged)
+    append_new(store, f"{CONFIG_TABLE}_quarantine", rejected)
+    old = normalise_config(before, ["archive_col_value"]).select(
+        ntz(as_of - _dt.timedelta(microseconds=1)).alias("snap_ts"), *CONFIG_COLUMNS
+    )
+    append_new(store, CHANGE_LOG, change_log(config_versions(old, merged, as_of), author, client))
     store.replace(CONFIG_TABLE, merged)
     return store.read(CONFIG_TABLE, LOAD_CONFIG)
 
 
-COPY_TABLE = "config_copy"
+COPY_TABLE = "config_copies"
+COPY_LOG = "config_copy_changes"
 
 
 def apply_config_copies(store: TableStore, copies: DataFrame) -> None:
-    """Compare each arriving configuration copy with the one before it and log the changes.
+    """Take in rows of configuration copies, tagged by ``snap_ts``, and bring their log up to date.
 
-    ``copies`` holds one or more complete copies tagged by ``snap_ts``. A copy no newer
-    than the last one applied was applied before (a replay) and is skipped.
+    A copy may arrive in several parts and more than once: its rows are added to those
+    stored, and the changes from the copy before it onward are worked out anew. Until
+    its last part is there, the log shows the missing rows as deleted.
     """
-    times = sorted(r.snap_ts for r in copies.select("snap_ts").distinct().collect())
-    for ts in times:
-        current = copies.where(F.col("snap_ts") == ntz(ts)).select(*CONFIG_SNAPSHOTS.fieldNames())
-        if store.exists(COPY_TABLE):
-            prev = store.read(COPY_TABLE, CONFIG_SNAPSHOTS)
-            prev_ts = prev.agg(F.max("snap_ts")).first()[0]
-            if prev_ts is not None and prev_ts >= ts:
-                continue
-            rows = change_log(config_versions(prev, current.drop("snap_ts"), ts))
-            append_changes(store, rows)
-        store.replace(COPY_TABLE, current)
+    rows = copies.select(*CONFIG_SNAPSHOTS.fieldNames()).distinct()
+    first = rows.agg(F.min("snap_ts")).first()[0]
+    if first is None:
+        return
+    append_new(store, COPY_TABLE, rows)
+    held = store.read(COPY_TABLE, CONFIG_SNAPSHOTS)
+    before = held.where(F.col("snap_ts") < ntz(first)).agg(F.max("snap_ts")).first()[0]
+    since = held.where(F.col("snap_ts") >= ntz(before or first))
+    changes = change_log(since.withColumnRenamed("snap_ts", "version_ts"))
+    earlier = store.read(COPY_LOG, CONFIG_CHANGES).where(F.col("modified_on") < ntz(first))
+    store.replace(COPY_LOG, earlier.unionByName(changes))

@@ -50,11 +50,16 @@ class LoadResult:
 
 
 class RunLogger:
-    """Appends run-log and error-log rows to the tables of a store."""
+    """Appends run-log and error-log rows to the tables of a store.
 
-    def __init__(self, store: TableStore, user: str = "loadwarden"):
+    ``batch_rows`` rows are written together; call :meth:`flush` at the end to write the rest.
+    """
+
+    def __init__(self, store: TableStore, user: str = "loadwarden", batch_rows: int = 1):
         self.store = store
         self.user = user
+        self.batch_rows = batch_rows
+        self._waiting = {RUN_LOG: [], ERROR_LOG: []}
 
     @property
     def spark(self) -> SparkSession:
@@ -63,12 +68,23 @@ class RunLogger:
     def run(self, result: LoadResult, started: _dt.datetime) -> None:
         row = (started, result.owner, result.table, int(result.inserted), int(result.deleted),
                "Y" if result.success else "N", interval_text(result.seconds))
-        self.store.append(RUN_LOG, self.spark.createDataFrame([row], LOAD_RUNS))
+        self._add(RUN_LOG, row)
 
     def error(self, code: int, message: str, trace: str) -> None:
         row = (_dt.datetime.now(), self.user, code, message, None, None, message, trace,
                None, None, "loadwarden", None, None)
-        self.store.append(ERROR_LOG, self.spark.createDataFrame([row], RUN_ERRORS))
+        self._add(ERROR_LOG, row)
+
+    def _add(self, table: str, row: tuple) -> None:
+        self._waiting[table].append(row)
+        if sum(map(len, self._waiting.values())) >= self.batch_rows:
+            self.flush()
+
+    def flush(self) -> None:
+        for table, schema in ((RUN_LOG, LOAD_RUNS), (ERROR_LOG, RUN_ERRORS)):
+            if self._waiting[table]:
+                self.store.append(table, self.spark.createDataFrame(self._waiting[table], schema))
+                self._waiting[table] = []
 
 
 def _count(obs: Observation) -> int:

@@ -79,7 +79,8 @@ def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
     from loadwarden.schemas import CATALOG_OBJECTS
 
     store = TableStore(spark)
-    before = [_cfg(target_obj="T1"), _cfg(target_obj="T2"), _cfg(target_obj="T3")]
+    # T2 is stored in another spelling, which is no change.
+    before = [_cfg(target_obj="T1"), _cfg(target_obj="t2 "), _cfg(target_obj="T3")]
     store.replace(config_audit.CONFIG_TABLE, spark.createDataFrame(before, LOAD_CONFIG))
     batch = spark.createDataFrame(
         [_cfg(target_obj="t1 ", load_order=7),          # accepted update, names normalised
@@ -106,3 +107,24 @@ def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
     assert [(r.target_obj, r.reasons) for r in rejected] == [("T2", "load_method_value")]
     config_audit.merge_config(store, batch, objects, as_of)
     assert store.read(config_audit.CHANGE_LOG).count() == 3
+    assert store.read(config_audit.CONFIG_TABLE + "_quarantine").count() == 1
+
+
+def test_copy_in_parts_gives_the_log_of_the_whole_copy(spark, fresh_work):
+    """Config rows below are made up for the test."""
+    from loadwarden.plans import config_audit
+    from loadwarden.plans.storage import TableStore
+    from loadwarden.schemas import CONFIG_COLUMNS, CONFIG_SNAPSHOTS
+
+    def copy(day, *rows):
+        conf = spark.createDataFrame(list(rows), LOAD_CONFIG)
+        taken = q.F.lit(f"2024-01-{day:02d}").cast("timestamp_ntz").alias("snap_ts")
+        return conf.select(taken, *CONFIG_COLUMNS).select(*CONFIG_SNAPSHOTS.fieldNames())
+
+    first = copy(1, _cfg(target_obj="T1"), _cfg(target_obj="T2"), _cfg(target_obj="T3"))
+    parts = [copy(2, _cfg(target_obj="T1", load_order=5)), copy(2, _cfg(target_obj="T2"))]
+    store = TableStore(spark)
+    for rows in (first, *parts, parts[0]):  # the last one is a replay
+        config_audit.apply_config_copies(store, rows)
+    log = [(r.target_obj, r.modification_type) for r in store.read(config_audit.COPY_LOG).collect()]
+    assert sorted(log) == [("T1", "UPDATE"), ("T3", "DELETE")]
