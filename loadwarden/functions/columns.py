@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # Day-to-second interval text as the run log stores it: sign, days, space, HH:MM:SS and
 # an optional fraction, e.g. '+00 00:00:10.418876'.
-INTERVAL_TEXT = r"^([+-]?)(\d+) (\d{2}):(\d{2}):(\d{2}(\.\d+)?)$"
+INTERVAL_TEXT = r"^([+-]?)(\d+) (\d{2}):(\d{2}):(\d{2}(\.\d+)?)\z"
 # The strict form the run-log table rule accepts: two-digit days and six fraction digits.
-INTERVAL_TEXT_STRICT = r"^[+-]\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+INTERVAL_TEXT_STRICT = r"^[+-]\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\z"
 
 SECONDS_TYPE = "decimal(20,6)"
 
@@ -115,8 +115,3 @@ def type_spec(
         )
         .otherwise(base)
     )
-
-
-def round_half_up(c: Column, scale: int = 2) -> Column:
-    """Round half away from zero; decimals round exactly, doubles by their exact binary value."""
-    return F.round(c, scale)

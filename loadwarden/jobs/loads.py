@@ -35,7 +35,7 @@ def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.conform(read_table(spark, data_dir, "config_snapshots"), LOAD_CONFIG)
 
 
-def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_catalog_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each configured source would be read: its qualified name, whether it is local or
     behind a link, and what the catalog says about it (VALID, INVALID or missing)."""
     conf = read_table(spark, data_dir, "load_config")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwarden.operators import quality as q
-from loadwarden.plans.storage import TableStore
+from loadwarden.plans.storage import job_store
 from loadwarden.schemas import CONFIG_CHANGES, CONFIG_COLUMNS
 from loadwarden.session import as_of as _as_of
 from loadwarden.sources.tables import read_table
@@ -286,7 +286,7 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows already in the log are not appended again, so a rerun adds nothing twice.
     """
     rows = q.change_log(_versions(spark, data_dir))
-    store = TableStore(spark)
+    store = job_store(spark, "config_change_log", data_dir)
     name = "config_change_log"
     fresh = rows
     if store.exists(name):

@@ -2,8 +2,8 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach. On a
 cluster that is the folder named by ``spark.checkpoint.dir``; the jobs read it from the
-session and only fall back to a folder under ``spark.sql.warehouse.dir`` (also shared
-storage by design) when it is unset, as in local runs.
+session. Only local runs may leave it unset; they use a folder under
+``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return _strip_scheme_slash(ckpt) + "/loadwarden"
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return _strip_scheme_slash(warehouse) + "/loadwarden"
 

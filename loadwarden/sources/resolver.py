@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import types as T
 
+from loadwarden.operators.loads import conform
 from loadwarden.plans.storage import TableStore
 
 
@@ -48,3 +50,7 @@ class SourceResolver:
         if isinstance(spec, TableStore):
             return spec.read(qualified.lower())
         return self.spark.read.format("jdbc").options(**dict(spec)).option("dbtable", qualified).load()
+
+    def read_configured(self, row: Row, target_schema: T.StructType) -> DataFrame:
+        """The rows of the source that a configuration row names, in the target's schema."""
+        return conform(self.read(row.source_own, row.source_obj, row.source_db), target_schema)
