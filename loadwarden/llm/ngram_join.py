@@ -47,6 +47,11 @@ def _signature(own: np.ndarray) -> int:
     return int(mix(mix(own).sum(dtype=_U, keepdims=True) + _U(own.size)).view(np.int64)[0]) if own.size else 0
 
 
+def _parity(keys: np.ndarray) -> np.ndarray:
+    """256 parity bits of a set. Two sets differ in at least as many elements as bits."""
+    return np.packbits(np.bincount(keys & 255, minlength=256) & 1 == 1).view(np.int64)
+
+
 def ngram_classes(docs: DataFrame, text_col: str, width: int) -> DataFrame:
     """The input without its text, with ``n_shingles`` and ``class`` (equal for equal sets)."""
     rest = [c for c in docs.columns if c != text_col]
@@ -65,7 +70,7 @@ def _candidates(texts: DataFrame, sizes: DataFrame, width: int, percent: int) ->
     """Classes that share enough n-grams with others to have a partner at all.
 
     ``keys`` are those n-grams, ``shared`` their number, ``rare`` the ones of which any partner
-    must have one, ``common`` how widespread they are.
+    must have one, ``common`` how widespread they are, ``parity`` a digest that tells sets apart.
     """
     bits = fragment_bits(texts.sparkSession)
 
@@ -89,16 +94,16 @@ def _candidates(texts: DataFrame, sizes: DataFrame, width: int, percent: int) ->
                 least = -(-percent * n // 100)
                 if own.size >= least:
                     order = np.lexsort((own, wide))
-                    rows.append((name, n, own.size, float(wide.mean()), own, own[order[: own.size - least + 1]]))
+                    rows.append((name, n, own.size, float(wide.mean()), own, own[order[: own.size - least + 1]], _parity(own)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.float64(), *[pa.list_(pa.int64())] * 2))],
-                names=["id", "n", "shared", "common", "keys", "rare"],
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.float64(), *[pa.list_(pa.int64())] * 3))],
+                names=["id", "n", "shared", "common", "keys", "rare", "parity"],
             )
 
     found = shared_keys(texts.mapInArrow(pack, PACKED), between_ids=True)
     found = found.groupBy("id").agg(F.collect_list(F.struct("keys", "spread")).alias("s")).join(sizes, "id")
     return found.select("id", "n", "s.keys", "s.spread").mapInArrow(
-        choose, "id long, n long, shared long, common double, keys array<long>, rare array<long>"
+        choose, "id long, n long, shared long, common double, keys array<long>, rare array<long>, parity array<long>"
     )
 
 
@@ -111,6 +116,15 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * F.least(c(f"{a}.room"), c(f"{b}.room")) >= percent * (c(f"{a}.n") + c(f"{b}.n"))
 
 
+def _near_enough(a: str, b: str, percent: int) -> Column:
+    """Whether two sets differ in few enough n-grams, as far as their parities and own n-grams tell."""
+    c = F.col
+    apart = c(f"{a}.alone") + c(f"{b}.alone")
+    for i in range(4):
+        apart = apart + F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
+    return (100 + percent) * apart <= (100 - percent) * (c(f"{a}.n") + c(f"{b}.n"))
+
+
 def _linked(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the threshold: overlaps by fragment of the order, summed."""
     part = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.struct(p.alias("part"), F.filter("keys", lambda k: F.pmod(k, F.lit(PARTS)) == p).alias("keys")))
@@ -138,9 +152,11 @@ def _class_roots(candidates: DataFrame, percent: int) -> DataFrame:
     groups = placed.groupBy("key").agg(F.min("n").alias("least_n"), F.count("*").alias("many")).where("many > 1")
     able = placed.join(groups, "key").where((100 + percent) * F.col("room") >= percent * (F.col("n") + F.col("least_n")))
     split = able.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    able = checkpoint(able.join(split, "key").select("key", "id", "n", "room", "root"))
+    digests = candidates.select("id", (F.col("n") - F.col("shared")).alias("alone"), "parity")
+    able = checkpoint(able.join(split, "key").select("key", "id", "n", "room", "root").join(digests, "id"))
     x, y = able.alias("x"), able.alias("y")
-    more = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & _can_link("x", "y", percent))
+    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    more = x.join(y, (F.col("x.key") == F.col("y.key")) & apart & _can_link("x", "y", percent) & _near_enough("x", "y", percent))
     more = _linked(more.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), candidates, percent)
     more = checkpoint(more)
     return roots if more.isEmpty() else connected_components(links.union(more))

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from loadwarden.llm.components import connected_components
-from loadwarden.llm.ngram_join import keep_one_of_near_duplicates, near_duplicate_groups
+from loadwarden.llm.ngram_join import _near_enough, _parity, keep_one_of_near_duplicates, near_duplicate_groups
 
 
 def by_hand(texts):
@@ -64,6 +66,21 @@ def test_keeps_one_of_each_group(spark):
     assert keep_one_of_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_parities_never_part_similar_sets(spark):
+    rng, rows, similar = random.Random(5), [], []
+    for _ in range(400):
+        both = rng.choice((4, 40, 400))
+        common, *own = ([rng.getrandbits(63) for _ in range(n)] for n in (both, rng.randrange(both // 4 + 2), rng.randrange(both // 4 + 2)))
+        # The last of each set's own elements stand in no other set and have no part in its parity.
+        x, y = ({"n": both + len(o), "alone": len(o) // 2, "parity": _parity(np.array(common + o[len(o) // 2 :])).tolist()} for o in own)
+        rows.append((x, y))
+        similar.append(100 * both >= 80 * (both + len(own[0]) + len(own[1])))
+    side = "struct<n:long,alone:long,parity:array<long>>"
+    got = [r[0] for r in spark.createDataFrame(rows, f"x {side}, y {side}").select(_near_enough("x", "y", 80)).collect()]
+    assert all(g for g, s in zip(got, similar) if s) and any(similar)
+    assert not all(got)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
