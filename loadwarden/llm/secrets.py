@@ -20,15 +20,25 @@ FORMS = {
 }
 KINDS = (*FORMS, "entropy")
 
-# Strings to measure have a digit. Character classes, narrowest first, with the bits a character
-# from which a window counts as random; ordinary words and numbers stay below.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+# Strings to measure have a digit, or a small letter between capitals as names in mixed case seldom
+# do. They end at "=" unless it is padding, so a value is measured without the name before it.
+CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Za-z0-9+/_-]*[A-Z][a-z][A-Z])"
+    r"(?:[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?|(?:[A-Za-z0-9+/_-]{19}=|[A-Za-z0-9+/_-]{18}==)(?![A-Za-z0-9+/_=-]))"
+)
+# Character classes, narrowest first, with the bits a character from which a window counts as
+# random; ordinary words and numbers stay below.
 CLASSES = (
     (re.compile(r"[0-9]+"), None),
     (re.compile(r"[0-9a-fA-F-]+"), 3.1),
     (re.compile(r"[A-Za-z0-9]+"), 3.8),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
+# Parts of a string that are measured by a class of their own where the whole is not random enough.
+PARTS = (
+    (re.compile(r"(?<![0-9a-fA-F])(?=[0-9]*[a-fA-F])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{20,}"), 3.1),
+    (re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}"), 3.8),
+)
 # Random-looking but public or without meaning: UUIDs, runs of the alphabet, samples, web paths.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
@@ -72,6 +82,13 @@ def secret_spans(text: str, allowed: frozenset[str], window: int = 20) -> list[t
             continue
         if highest_entropy(own, window) >= bound:
             found.append((m.start(), len(FORMS), m.end()))
+            continue
+        parts = [(p.start(), p.end()) for form, bits in PARTS for p in form.finditer(own) if highest_entropy(p.group(), window) >= bits]
+        end = 0
+        for a, b in sorted(parts, key=lambda p: (p[0], -p[1])):
+            if a >= end:
+                found.append((m.start() + a, len(FORMS), m.start() + b))
+                end = b
     return sorted(found)
 
 

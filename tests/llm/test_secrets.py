@@ -6,7 +6,7 @@ from math import log2
 
 import pytest
 
-from loadwarden.llm.secrets import find_secrets, highest_entropy
+from loadwarden.llm.secrets import find_secrets, highest_entropy, secret_spans
 
 # All credentials here are made up for the tests.
 KEY = "AKIA" + "Q7" * 8
@@ -21,6 +21,25 @@ def test_entropy_equals_counting_each_window(seed):
     assert highest_entropy(text, 20) == pytest.approx(max(bits(text[i : i + 20]) for i in range(len(text) - 19)))
 
 
+@pytest.mark.parametrize("before", ["auth=", "k=", "sha=", "key_", "id-x_"])
+def test_a_name_before_a_value_does_not_hide_it(before):
+    rng = random.Random(4)
+    for digits, n in (("0123456789abcdef", 28), ("0123456789ABCDEF", 40)):
+        values = ["".join(rng.choice(digits) for _ in range(n)) for _ in range(200)]
+        alone = [v for v in values if secret_spans(v, frozenset())]
+        assert len(alone) > 190
+        for value in alone:
+            (start, _, end), = secret_spans(f"see {before}{value} here", frozenset())
+            assert start <= 4 + len(before) and end == 4 + len(before) + n
+
+
+def test_letters_in_mixed_case_and_padding():
+    found = lambda text: [(a, b) for a, _, b in secret_spans(text, frozenset())]
+    assert found("k=kJqsPfLmZgxVbHcTnwYdRuEo") == [(2, 26)]
+    assert found("k=kJ8sPq2LmZ7xVb4NcT9wYd==") == [(2, 26)]
+    assert found("getElementsByClassNameAndValue(thisisaverylongwordwithoutdigits)") == []
+
+
 def test_finds_each_form_and_nothing_else(spark):
     random_text = "kJ8sPq2LmZ7xVb4NcT9wYd3R"
     rows = [
