@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
 from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, unpack
 from loadwarden.llm.wordhash import Piece, mix, pieces, powers
-from loadwarden.session import checkpoint
+from loadwarden.session import checkpoint, checkpoint_counting
 
 _U = np.uint64
 _BASE = 0xA24BAED4963EE407
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _COMPARED = 1 << 20
+_LAST_PAIRS = 1 << 14
 
 
 class Lines(NamedTuple):
@@ -193,12 +194,41 @@ def _line_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(scan, "name long, line string")
 
 
+def _dropped(pairs: DataFrame) -> DataFrame:
+    """``name`` of lines to drop, from pairs of near lines (early, late, and the late one's place).
+
+    A line goes only for an earlier one that stays. Lines without an undecided earlier one stay, and
+    what is near them goes, until few pairs are left; those are settled in order by one task.
+    """
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("row", "number", "late", "early")))]
+        gone: set[int] = set()
+        for _, _, late, early in sorted(rest):
+            if early not in gone:
+                gone.add(late)
+        yield pa.RecordBatch.from_pydict({"name": pa.array(gone, pa.int64())})
+
+    dropped = []
+    pairs, n = checkpoint_counting(pairs, F.lit(True))
+    while n > _LAST_PAIRS:
+        later = pairs.select(F.col("late").alias("early")).distinct()
+        gone = checkpoint(pairs.join(later, "early", "left_anti").select(F.col("late").alias("name")).distinct())
+        dropped.append(gone)
+        undecided = pairs.join(gone.toDF("late"), "late", "left_anti").join(gone.toDF("early"), "early", "left_anti")
+        pairs, n = checkpoint_counting(undecided.select(*pairs.columns), F.lit(True))
+    last = pairs.coalesce(1).mapInArrow(in_order, "name long")
+    for gone in dropped:
+        last = last.union(gone)
+    return last
+
+
 def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edits: int = 2) -> DataFrame:
     """Lines that stand, up to ``edits`` characters, in an earlier place too: ``row`` and ``numbers``.
 
     ``row`` is the content key of the document (``corpus.row_key``), ``numbers`` its lines to drop,
     from 0. Lines of under ``least`` characters never count. Documents come in the order of their
-    columns, so of equal or near lines the first stays, unless a still earlier one is near it.
+    columns, so of equal or near lines the first stays, unless a still earlier one that stays is near it.
     Documents equal in all columns are one here and keep the same lines. Null texts have no lines.
     """
     keyed = docs.select(row_key(docs).alias("row"), column(text_col).alias("text"))
@@ -213,11 +243,14 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edi
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("line_a"), batch.column("line_b"))]
-            yield pa.RecordBatch.from_arrays([batch.column("later").filter(pa.array(near, pa.bool_()))], names=["name"])
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in found], names=found).filter(pa.array(near, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "line_a", "first_a"), "a").join(texts.toDF("b", "line_b", "first_b"), "b")
-    later = F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("later")
-    late = both.select("line_a", "line_b", later).mapInArrow(decide, "name long").distinct().withColumn("late", F.lit(True))
+    found = ["early", "late", "row", "number"]
+    ordered = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("a").alias("early"), F.col("b").alias("late"), "first_b.*"))
+    ordered = ordered.otherwise(F.struct(F.col("b").alias("early"), F.col("a").alias("late"), "first_a.*"))
+    near = both.select("line_a", "line_b", ordered.alias("pair")).select("line_a", "line_b", "pair.*")
+    late = _dropped(near.mapInArrow(decide, "early long, late long, row long, number int")).withColumn("late", F.lit(True))
     stays = firsts.join(late, "name", "left")
     again = lines.join(stays, "name").where("late or first != struct(row, number)")
     return again.groupBy("row").agg(F.sort_array(F.collect_set("number")).alias("numbers"))

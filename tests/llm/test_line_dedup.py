@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from loadwarden.llm import line_dedup
 from loadwarden.llm.corpus import row_key
 from loadwarden.llm.line_dedup import drop_repeated_lines, repeated_lines, within_edits
 
@@ -48,7 +50,11 @@ def test_matches_comparing_all_lines(spark):
     firsts = {}
     for row, n, line in lines:
         firsts.setdefault(line, (row, n))
-    late = {b for b in firsts for a in firsts if firsts[a] < firsts[b] and distance(a, b) <= 2}
+    stay = []
+    for line in sorted(firsts, key=firsts.get):
+        if all(distance(line, other) > 2 for other in stay):
+            stay.append(line)
+    late = firsts.keys() - set(stay)
     expected = {}
     for row, n, line in lines:
         if line in late or firsts[line] != (row, n):
@@ -56,6 +62,15 @@ def test_matches_comparing_all_lines(spark):
     assert {r.row: r.numbers for r in repeated_lines(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("at_once", [0, 1 << 14])
+def test_each_dropped_line_is_near_a_kept_one(spark, monkeypatch, at_once):
+    monkeypatch.setattr(line_dedup, "_LAST_PAIRS", at_once)
+    # Each line is near its neighbours only.
+    family = ["a numbered line " + "x" * (2 * i) + "." * (40 - 2 * i) for i in range(12)]
+    docs = spark.createDataFrame([("\n".join(family),)], "text string")
+    assert repeated_lines(docs).first().numbers == [1, 3, 5, 7, 9, 11]
+
+
 def test_cut_texts_keep_one_copy(spark):
     rows = [
         (1, "a line that all of them have\nfirst of its kind, and long enough\nshort", "p"),
