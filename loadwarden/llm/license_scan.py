@@ -42,6 +42,8 @@ NOTICES = {
         " License as published by the Free Software Foundation, either version 3 of the License, or any later version"
     ),
 }
+# No notice is longer in its usual layout, whatever blank lines and addresses stand in it.
+NOTICE_SPAN = 100
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -80,8 +82,8 @@ def phrase_places(plain: Column, n_words: Column) -> Column:
 def _read_texts(docs: DataFrame, text_col: str, containment: float) -> DataFrame:
     """``doc`` (the other columns), ``row``, ``n_words``, ``places``, ``known`` and ``blocks``.
 
-    ``known``: distinct words that some notice has. ``blocks``: the same for each paragraph, where
-    the whole text has enough of them for a notice.
+    ``known``: distinct words that some notice has. ``blocks``: the same for each paragraph and
+    for stretches that overlap by ``NOTICE_SPAN`` words, where the whole text has enough of them.
     """
     notices = _notice_words()
     known = F.array(*map(F.lit, sorted({w for words in notices.values() for w in words})))
@@ -90,9 +92,11 @@ def _read_texts(docs: DataFrame, text_col: str, containment: float) -> DataFrame
     rest = [column(c) for c in docs.columns if c != text_col]
     plain = docs.select(F.struct(F.lit(0).alias("_"), *rest).alias("doc"), row_key(docs).alias("row"), text.alias("text"), _plain(text).alias("plain"))
     split = plain.withColumn("words", F.array_remove(F.split("plain", " "), ""))
-    counted = split.select("doc", "row", "text", "plain", F.size("words").cast("long").alias("n_words"), F.array_intersect(known, "words").alias("known"))
+    counted = split.select("doc", "row", "text", "plain", "words", F.size("words").cast("long").alias("n_words"), F.array_intersect(known, "words").alias("known"))
     paragraphs = F.transform(F.split("text", r"\n[\x20\t\r]*\n"), lambda p: F.array_intersect(known, F.split(_plain(p), " ")))
-    blocks = F.when(F.size("known") >= fewest, F.filter(paragraphs, lambda words: F.size(words) >= fewest))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(NOTICE_SPAN))
+    stretches = F.transform(starts, lambda at: F.array_intersect(known, F.slice("words", at, 2 * NOTICE_SPAN)))
+    blocks = F.when(F.size("known") >= fewest, F.filter(F.concat(paragraphs, stretches), lambda words: F.size(words) >= fewest))
     return counted.select("doc", "row", "n_words", phrase_places(F.col("plain"), F.col("n_words")).alias("places"), "known", blocks.alias("blocks"))
 
 
@@ -126,8 +130,8 @@ def find_licenses(docs: DataFrame, text_col: str = "text", containment: float =
     """The input without its text, with what licences it names or quotes.
 
     Adds ``license_words`` (all words of the text), ``places`` (an array of label, times, first and
-    last word, for each phrase found), ``notices`` (labels of notices of which a paragraph has at
-    least ``containment`` of the words) and ``score``. Null texts are empty; these new columns
+    last word, for each phrase found), ``notices`` (labels of notices of which a paragraph, or a
+    stretch across paragraphs, has at least ``containment`` of the words) and ``score``. Null texts are empty; these new columns
     replace input columns of the same names.
     """
     new = ("license_words", "places", "notices", "score")
