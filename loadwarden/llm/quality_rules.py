@@ -18,7 +18,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # Figures of a document that are judged, and the least spread (distance between quartiles) to
 # assume for each, so that a very even source does not reject what is merely unusual in it.
-RATIOS = {"word_length": 1.0, "symbols": 0.1, "dup_lines": 0.1, "repeated_words": 0.1}
+RATIOS = {"word_length": 0.25, "symbols": 0.025, "dup_lines": 0.1, "repeated_words": 0.1}
 
 
 def _ratios() -> list[Column]:

@@ -36,3 +36,13 @@ def test_drops_what_stands_out_in_its_group(spark):
     assert out.columns == docs.columns
     assert sorted(r.doc_id for r in out.collect()) == list(range(60))
     assert drop_low_quality(docs.limit(0)).collect() == []
+
+
+def test_symbols_and_long_words_stand_out_in_an_even_group(spark):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    prose = lambda longer=0: [word(rng.randrange(2, 9) + longer) for _ in range(200)]
+    rows = [(i, " ".join(prose())) for i in range(60)]
+    rows += [(100, " ".join(w + "#" * (i % 8 < 3) for i, w in enumerate(prose()))), (101, " ".join(prose(longer=3)))]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id int, text string, lang string, source string")
+    assert sorted(r.doc_id for r in drop_low_quality(docs).collect()) == list(range(60))
