@@ -1,8 +1,8 @@
 """Exchange of many small hash keys between documents, a fragment of the key space at a time.
 
 The key space is cut into equal ranges. Tasks send each range its keys as packed arrays, a
-row for each block of documents, so hundreds of keys travel at six bytes each instead of as
-a row each. A range sees every occurrence of its keys. Keys are hashes and each block sends
+row for each block of documents, so hundreds of keys travel at six bytes each (eight where
+all bits count) instead of as a row each. A range sees every occurrence of its keys. Keys are hashes and each block sends
 a key of one document once, so ranges are even however often a passage repeats.
 """
 
@@ -40,8 +40,9 @@ def fragment_bits(spark: SparkSession, partitions_each: int = 1) -> int:
 class Packer:
     """Collects keys of a task's documents and gives packed rows, a block at a time."""
 
-    def __init__(self, bits: int) -> None:
-        self.bits = bits
+    def __init__(self, bits: int, whole: bool = False) -> None:
+        """``whole`` keys travel with all 64 bits, for uses where equal keys are taken as equal texts."""
+        self.bits, self.bytes = bits, 8 if whole else 6
         self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 0
 
@@ -61,7 +62,7 @@ class Packer:
             order = np.argsort(fragment, kind="stable")
             ids, keys, fragment = ids[order], keys[order], fragment[order]
             extra = extra[order] if extra.size else extra
-            low = keys.view(np.uint8).reshape(-1, 8)[:, :6]
+            low = keys.view(np.uint8).reshape(-1, 8)[:, : self.bytes]
             cuts = np.flatnonzero(np.diff(fragment)) + 1
             for a, b in zip([0, *cuts], [*cuts, keys.size]):
                 own = ids[a:b]
@@ -81,16 +82,20 @@ def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for fragment, own, runs, low, more in zip(*(rows.column(c).to_pylist() for c in _PACKED_ARROW.names)):
         run = np.frombuffer(runs, np.uint32)
         ids.append(np.repeat(np.frombuffer(own, np.int64), run))
-        wide = np.zeros((len(low) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(low, np.uint8).reshape(-1, 6)
-        keys.append(wide.reshape(-1).view(_U) | (_U(fragment) << _U(48)))
+        n = int(run.sum())
+        if len(low) == 8 * n:
+            keys.append(np.frombuffer(low, _U))
+        else:
+            wide = np.zeros((n, 8), np.uint8)
+            wide[:, :6] = np.frombuffer(low, np.uint8).reshape(-1, 6)
+            keys.append(wide.reshape(-1).view(_U) | (_U(fragment) << _U(48)))
         if more is not None:
             extra.append(np.repeat(np.frombuffer(more, _U), run))
     return np.concatenate(ids), np.concatenate(keys), np.concatenate(extra) if extra else np.zeros(0, _U)
 
 
 def as_sent(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The form in which keys come back from the exchange: the fragment and the low 48 bits."""
+    """The form in which keys that are not sent whole come back from the exchange: the fragment and the low 48 bits."""
     return ((keys >> _U(64 - bits)) << _U(48)) | (keys & _U((1 << 48) - 1))
 
 

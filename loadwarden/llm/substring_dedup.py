@@ -136,7 +136,8 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "te
         yield packer.flush()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(bits)
+        # Words are removed by these keys alone, so they are sent whole.
+        packer = Packer(bits, whole=True)
         for batch in batches:
             ids, known = batch.column(key).to_numpy(), batch.column(known_col)
             for piece in pieces(batch.column(text_col)):
@@ -153,7 +154,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "te
             for piece in pieces(batch.column(text_col)):
                 words, known = split_words(piece), _known(batch.column(known_col), piece)
                 whole = words.text[: max(words.name.size - width + 1, 0)] == words.text[width - 1 :]
-                start = np.flatnonzero(whole & _is_in(as_sent(word_windows(words.name, width), bits), known))
+                start = np.flatnonzero(whole & _is_in(word_windows(words.name, width), known))
                 dropped = _covered(start, start + width - 1, words.name.size)
                 cuts, raw = text_ranges(words.text, piece.bounds.size - 1), piece.data.tobytes()
                 for a, b in zip(cuts, cuts[1:]):
