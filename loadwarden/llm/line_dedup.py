@@ -1,10 +1,13 @@
 """Find lines that repeat across documents, exactly or with a few characters changed.
 
-A line of n characters is cut into one segment more than the edits allowed, so a line within
+The edits allowed grow with the line: one for each 20 characters, and a fixed number at least.
+A short line of n characters is cut into one segment more than the edits allowed, so a line within
 that distance holds one segment unchanged, near its old place. Lines send hashes of their own
 segments and of the substrings where a line of a near length could have one; equal hashes make
 candidates. A fixed-width parity of three-character runs, which each edit changes by few bits,
-thins them where they meet, and a banded bit-parallel edit distance decides.
+thins them where they meet. Long lines within their limit share a run of characters of a known
+length; the least hash of ten characters in each such run is sent, so equal runs meet, and length
+and letter counts thin those. A bit-parallel edit distance decides.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ _BASE = 0xA24BAED4963EE407
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _COMPARED = 1 << 20
 _LAST_PAIRS = 1 << 14
+_SHARE = 20
+_GRAM = 10
+_LONGEST = (1 << 16) - 1
 
 
 class Lines(NamedTuple):
@@ -92,6 +98,73 @@ def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> Iterator[tuple
                 yield key, 3 if less == 0 == shift else 2
 
 
+def run_keys(lines: Lines, chosen: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``chosen`` and keys: the least hash of ``_GRAM`` characters in each run of ``run``."""
+    n = lines.letters.size
+    if not chosen.size:
+        return np.zeros(0, np.int64), np.zeros(0, _U)
+    start = np.arange(n - _GRAM + 1)
+    grams = mix(lines.part(start, start + _GRAM))
+    least = np.lib.stride_tricks.sliding_window_view(grams, run - _GRAM + 1).min(axis=1)
+    counts = lines.end[chosen] - lines.start[chosen] - run + 1
+    own = np.repeat(np.arange(chosen.size), counts)
+    keys = least[np.arange(own.size) + np.repeat(lines.start[chosen] - np.cumsum(counts) + counts, counts)]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (own[1:] != own[:-1]))
+    return own[new], mix(keys[new] + _U(run))
+
+
+def letter_counts(lines: Lines, chosen: np.ndarray) -> np.ndarray:
+    """Length (16 bits) and how many characters fall in each of 12 classes (4 bits each, modulo 16)."""
+    start, end = lines.start[chosen], lines.end[chosen]
+    out = np.minimum(end - start, _LONGEST).astype(_U)
+    kind = (lines.letters * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(12)
+    for i in range(12):
+        so_far = np.append(0, np.cumsum(kind == i))
+        out |= ((so_far[end] - so_far[start]) & 15).astype(_U) << _U(16 + 4 * i)
+    return out
+
+
+def run_pairs(names: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pairs of names with an equal key whose lengths and letter counts leave room for their limit."""
+    size = (counts & _U(_LONGEST)).astype(np.int64)
+    order = np.lexsort((names, size, keys))
+    names, keys, counts, size = names[order], keys[order], counts[order], size[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[: names.size]
+    names, keys, counts, size = names[new], keys[new], counts[new], size[new]
+    found, i, step = [np.zeros((0, 2), np.int64)], np.arange(names.size), 1
+    while i.size:
+        i = i[i + step < names.size]
+        j = i + step
+        # Lengths ascend, so what is too long now stays so.
+        able = (keys[i] == keys[j]) & ((size[j] - size[i] <= size[j] // _SHARE) | (size[j] == _LONGEST))
+        i, j = i[able], j[able]
+        apart = np.zeros(i.size, np.int64)
+        for k in range(16, 64, 4):
+            less = ((counts[i] >> _U(k)) - (counts[j] >> _U(k)) & _U(15)).astype(np.int64)
+            apart += np.minimum(less, 16 - less)
+        near = (apart <= 2 * (size[j] // _SHARE)) | (size[j] == _LONGEST)
+        found.append(np.stack([names[i[near]], names[j[near]]], axis=1))
+        step += 1
+    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Insertions, deletions and changes that turn ``a`` into ``b``, a column of the table at a time."""
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    more, less, total = every, 0, len(a)
+    for c in b:
+        same = places.get(c, 0)
+        across = ((same & more) + more ^ more) | same
+        up, down = less | every & ~(across | more), more & across
+        total += (up >> last & 1) - (down >> last & 1)
+        up, down = up << 1 | 1, down << 1
+        more, less = (down | ~(same | less | up)) & every, up & (same | less) & every
+    return total
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions or changes turn ``a`` into ``b``.
 
@@ -100,6 +173,8 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    if edits > 4 and a:
+        return edit_distance(a, b) <= edits
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + edits)
@@ -135,8 +210,12 @@ def _line_table(keyed: DataFrame, least: int) -> DataFrame:
 
 
 def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
-    """Hashes (a, b) of different lines that share a segment and differ in few parities."""
+    """Hashes (a, b) of different lines that may be within their limit of edits."""
     bits = fragment_bits(texts.sparkSession)
+    # From this length on the limit is above ``edits``. A line within it may be shorter by as much,
+    # and k edits leave a run of at least 19 k / (k + 1) characters.
+    border = _SHARE * (edits + 1)
+    run = -(-(_SHARE - 1) * (edits + 1) // (edits + 2))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, seen = Packer(bits), set()
@@ -146,6 +225,12 @@ def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
                 long = np.flatnonzero(lines.end - lines.start >= least)
                 new = [i for i, name in zip(long.tolist(), lines.name[long].tolist()) if name not in seen and not seen.add(name)]
                 new = np.array(new, np.int64)
+                size = lines.end[new] - lines.start[new]
+                longer = new[size >= border - edits - 1]
+                own, keys = run_keys(lines, longer, run)
+                for full in packer.add(lines.name[longer].view(np.int64)[own], keys & ~_U(3), letter_counts(lines, longer)[own]):
+                    yield full
+                new = new[size < border]
                 names, parity = lines.name[new].view(np.int64), parities(lines, new)
                 for key, role in segment_keys(lines, new, edits):
                     for full in packer.add(names, key & ~_U(3) | _U(role), parity):
@@ -156,13 +241,18 @@ def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
 
     def meet(rows: pa.Table) -> pa.Table:
         names, keys, parity = unpack(rows)
+        by_run = keys & _U(3) == 0
+        long_pairs = run_pairs(names[by_run], keys[by_run], parity[by_run])
+        names, keys, parity = names[~by_run], keys[~by_run], parity[~by_run]
+        if not names.size:
+            return pa.table({"a": long_pairs[:, 0].copy(), "b": long_pairs[:, 1].copy()})
         order = np.argsort(keys)
         names, keys, parity = names[order], keys[order], parity[order]
         group = keys >> _U(2)
         at = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1])
         end = np.append(at[1:], keys.size)
         several = np.minimum.reduceat(names, at) != np.maximum.reduceat(names, at)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [long_pairs]
         for i, j in zip(at[several].tolist(), end[several].tolist()):
             own, role, bits_ = names[i:j], keys[i:j] & _U(3), parity[i:j]
             _, once = np.unique(own * 4 + role.astype(np.int64), return_index=True)
@@ -224,7 +314,9 @@ def _dropped(pairs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edits: int = 2) -> DataFrame:
-    """Lines that stand, up to ``edits`` characters, in an earlier place too: ``row`` and ``numbers``.
+    """Lines that stand, up to a few characters, in an earlier place too: ``row`` and ``numbers``.
+
+    Two lines are near within one edit for each 20 characters of the longer one, or ``edits`` if more.
 
     ``row`` is the content key of the document (``corpus.row_key``), ``numbers`` its lines to drop,
     from 0. Lines of under ``least`` characters never count. Documents come in the order of their
@@ -242,7 +334,8 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edi
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(a.as_py(), b.as_py(), edits) for a, b in zip(batch.column("line_a"), batch.column("line_b"))]
+            lines = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())
+            near = [within_edits(a, b, max(edits, max(len(a), len(b)) // _SHARE)) for a, b in lines]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in found], names=found).filter(pa.array(near, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "line_a", "first_a"), "a").join(texts.toDF("b", "line_b", "first_b"), "b")

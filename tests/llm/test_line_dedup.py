@@ -32,14 +32,14 @@ def test_edit_limit_equals_the_full_table():
     for _ in range(3000):
         a = "".join(rng.choice("abé") for _ in range(rng.randrange(1, 14)))
         b = changed(rng, a, rng.randrange(5))
-        for edits in (0, 1, 2, 3):
+        for edits in (0, 1, 2, 3, 5, 8):
             assert within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
 def made_up_documents(seed):
     rng = random.Random(seed)
     pool = ["".join(rng.choice("ab é") for _ in range(rng.choice((19, 20, 21, 22, 40, 200)))) for _ in range(25)]
-    return ["\n".join(changed(rng, rng.choice(pool), rng.choice((0, 0, 1, 2, 3, 4))) for _ in range(rng.randrange(7))) for _ in range(40)]
+    return ["\n".join(changed(rng, rng.choice(pool), rng.choice((0, 0, 1, 2, 3, 4, 9, 12))) for _ in range(rng.randrange(7))) for _ in range(40)]
 
 
 def test_matches_comparing_all_lines(spark):
@@ -52,7 +52,7 @@ def test_matches_comparing_all_lines(spark):
         firsts.setdefault(line, (row, n))
     stay = []
     for line in sorted(firsts, key=firsts.get):
-        if all(distance(line, other) > 2 for other in stay):
+        if all(distance(line, other) > max(2, max(len(line), len(other)) // 20) for other in stay):
             stay.append(line)
     late = firsts.keys() - set(stay)
     expected = {}
@@ -62,11 +62,17 @@ def test_matches_comparing_all_lines(spark):
     assert {r.row: r.numbers for r in repeated_lines(docs).collect()} == expected
 
 
+def test_a_long_line_with_another_name_is_near(spark):
+    line = "The yearly report of the northern branch was written by {} and sent to all members of the board, who read it in spring and asked for a few more figures."
+    docs = spark.createDataFrame([(line.format("Amanda"),), (line.format("Robert"),)], "text string")
+    assert [r.numbers for r in repeated_lines(docs).collect()] == [[0]]
+
+
 @pytest.mark.parametrize("at_once", [0, 1 << 14])
 def test_each_dropped_line_is_near_a_kept_one(spark, monkeypatch, at_once):
     monkeypatch.setattr(line_dedup, "_LAST_PAIRS", at_once)
     # Each line is near its neighbours only.
-    family = ["a numbered line " + "x" * (2 * i) + "." * (40 - 2 * i) for i in range(12)]
+    family = ["a numbered line " + "x" * (2 * i) + "." * (24 - 2 * i) for i in range(12)]
     docs = spark.createDataFrame([("\n".join(family),)], "text string")
     assert repeated_lines(docs).first().numbers == [1, 3, 5, 7, 9, 11]
 
