@@ -42,6 +42,12 @@ def interval_seconds(c: Column | str) -> Column:
     return F.when(c.rlike(INTERVAL_TEXT), signed.cast(SECONDS_TYPE))
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one instant to another as ``decimal(20,6)``, exact to the microsecond."""
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return (micros.cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(6,6)")).cast(SECONDS_TYPE)
+
+
 def norm_name(c: Column | str) -> Column:
     """Config names as loads look them up: blanks trimmed, upper case. NULL stays NULL."""
     return F.upper(F.trim(_col(c)))

@@ -37,3 +37,16 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
         .withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") + F.lit(1))
         .drop("_mid", "_part", "_local", "_before")
     )
+
+
+def with_running_total(df: DataFrame, position: str, value: Column, name: str, block: int = 1 << 16) -> DataFrame:
+    """Add the sum of ``value`` over all rows with a smaller ``position`` (1, 2, ... without gaps).
+
+    Sums run within blocks of positions and then over the blocks, so no task sorts all rows.
+    """
+    rows = df.withColumns({"_block": F.floor((F.col(position) - 1) / block), "_value": value})
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_block").agg(F.sum("_value").alias("_sum")).select("_block", F.sum("_sum").over(before).alias("_before"))
+    inside = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum("_value").over(inside), F.lit(0)) + F.coalesce("_before", F.lit(0))
+    return rows.join(F.broadcast(blocks), "_block").withColumn(name, total).drop("_block", "_value", "_before")

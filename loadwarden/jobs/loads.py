@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.functions.columns import norm_name, qualified_name
+from loadwarden.jobs.monitoring import LOAD_STATS_SQL
 from loadwarden.operators import loads as ops
+from loadwarden.operators.monitoring import load_stats
 from loadwarden.schemas import CONFIG_COLUMNS, LOAD_CONFIG
+from loadwarden.session import as_of as _as_of
 from loadwarden.sources.tables import read_table
 
 _NORM = ", ".join(
@@ -22,6 +25,17 @@ SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS LAST" for c in (*
 FROM n WHERE is_active = 'Y'
 """
 
+FORECAST_BATCH_SCHEDULE_SQL = f"""
+WITH plan AS ({LOAD_PLAN_SQL}), stats AS ({LOAD_STATS_SQL}), timed AS (
+  SELECT plan.*, stats.pred_exec_time_sec AS expected_sec, CAST(coalesce(stats.pred_exec_time_sec, 0) AS DECIMAL(28,2)) AS length
+  FROM plan LEFT JOIN stats ON load_owner = target_own AND load_object = target_obj AND is_success = 'Y'
+)
+SELECT step, load_category, target_own, target_obj, expected_sec,
+       CAST(sum(length) OVER (ORDER BY step) - length AS DOUBLE) AS start_sec,
+       CAST(sum(length) OVER (ORDER BY step) AS DOUBLE) AS end_sec
+FROM timed
+"""
+
 CONFORM_TO_TARGET_SQL = f"SELECT {', '.join(CONFIG_COLUMNS)} FROM config_snapshots"
 
 
@@ -30,6 +44,12 @@ def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.load_plan_report(read_table(spark, data_dir, "load_config"))
 
 
+def forecast_batch_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each target of the next batch load starts and ends, by the predicted durations."""
+    stats = load_stats(read_table(spark, data_dir, "load_runs"), _as_of(spark))
+    return ops.forecast_schedule(ops.load_plan(read_table(spark, data_dir, "load_config")), stats)
+
+
 def conform_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configuration snapshots shaped to the configuration table's columns."""
     return ops.conform(read_table(spark, data_dir, "config_snapshots"), LOAD_CONFIG)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwarden.functions.columns import norm_name
+from loadwarden.functions.ordering import with_positions, with_running_total
 from loadwarden.schemas import CONFIG_COLUMNS
 
 PURGE_OPERATORS = ("<", ">", "<=", ">=", "<>")
@@ -118,8 +119,6 @@ def load_plan(
     after normalisation count once; rows for one target twice both stay. Columns in
     ``keep_text`` stay as stored.
     """
-    from loadwarden.functions.ordering import with_positions
-
     rows = normalise_config(conf.select(*CONFIG_COLUMNS), keep_text).distinct().where(F.col("is_active") == "Y")
     if category is not None:
         rows = rows.where(F.col("load_category") == category.strip(" ").upper())
@@ -133,3 +132,22 @@ def load_plan(
 def load_plan_report(conf: DataFrame, category: str | None = None, resume_at: int | None = None) -> DataFrame:
     """The load plan's step, ordering and source columns."""
     return load_plan(conf, category, resume_at).select("step", *PLAN_COLUMNS)
+
+
+def forecast_schedule(plan: DataFrame, stats: DataFrame) -> DataFrame:
+    """When each step of a load plan starts and ends, in seconds from the start of the batch.
+
+    Loads run one after another, each for the time that ``stats`` (load statistics) predicts for it;
+    a load without a prediction counts as 0.
+    """
+    expected = stats.where(F.col("is_success") == "Y").select(
+        F.col("load_owner").alias("target_own"), F.col("load_object").alias("target_obj"),
+        F.col("pred_exec_time_sec").alias("expected_sec"),
+    )
+    steps = plan.select("step", "load_category", "target_own", "target_obj").join(expected, ["target_own", "target_obj"], "left")
+    length = F.coalesce(F.col("expected_sec").cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)"))
+    timed = with_running_total(steps, "step", length, "start")
+    return timed.select(
+        "step", "load_category", "target_own", "target_obj", "expected_sec",
+        F.col("start").cast("double").alias("start_sec"), (F.col("start") + length).cast("double").alias("end_sec"),
+    )

@@ -359,3 +359,23 @@ def error_bursts(errors: DataFrame) -> DataFrame:
         "code", "hour", "errors", "sessions",
         F.col("_first.message").alias("first_message"), F.col("_last.message").alias("last_message"),
     )
+
+
+def metric_outliers(wide: DataFrame, deviations: float = 3.0, keys: Sequence[str] = ("db_name", "begin_time")) -> DataFrame:
+    """Hours in which a metric was over ``deviations`` standard deviations from its mean.
+
+    Every column but ``keys`` is a metric, judged per database (the first key). NULL, NaN and infinite
+    values are left out, and a metric needs two values that differ.
+    """
+    long = wide.unpivot(list(keys), [c for c in wide.columns if c not in keys], "metric", "value")
+    value = F.col("value")
+    long = long.where(value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf")))
+    usual = long.groupBy(keys[0], "metric").agg(
+        F.avg(value).alias("mean_value"), F.stddev_samp(value).alias("_spread"), (F.min(value) < F.max(value)).alias("_varies")
+    ).where("_varies")
+    away = (value - F.col("mean_value")) / F.col("_spread")
+    return (
+        long.join(usual, [keys[0], "metric"])
+        .where(F.abs(value - F.col("mean_value")) > deviations * F.col("_spread"))
+        .select(*keys, "metric", "value", "mean_value", away.alias("deviations"))
+    )
