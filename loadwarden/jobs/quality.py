@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwarden.operators import config_history
 from loadwarden.operators import quality as q
 from loadwarden.plans.storage import job_store
 from loadwarden.schemas import CONFIG_CHANGES, CONFIG_COLUMNS
@@ -218,6 +221,17 @@ SELECT target_own, target_obj, column_name, count(*) AS changes,
 FROM c GROUP BY ALL
 """
 
+TARGET_TABLES_EXIST_SQL = """
+WITH t AS (SELECT DISTINCT upper(trim(target_own)) AS owner, upper(trim(target_obj)) AS object_name FROM load_config)
+SELECT t.owner, t.object_name, coalesce(bool_or(object_type = 'TABLE'), false) AS exists,
+       coalesce(list_sort(list(DISTINCT object_type) FILTER (object_type <> 'TABLE')), []) AS other_types
+FROM t LEFT JOIN catalog_objects o ON o.owner = t.owner AND o.object_name = t.object_name AND db_link IS NULL
+GROUP BY ALL
+"""
+
+# How far back from the reporting time the configuration is restored.
+RESTORE_AGE = _dt.timedelta(days=30)
+
 
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
@@ -298,3 +312,19 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured target and column: number of changes over the snapshot history."""
     return q.drift_summary(q.column_changes(_versions(spark, data_dir)))
+
+
+def target_tables_exist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each configured target exists as a table, and what else has its name."""
+    return q.target_tables(_t(spark, data_dir, "load_config"), _t(spark, data_dir, "catalog_objects"))
+
+
+def restore_config_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configuration as it stood a month before the reporting time.
+
+    Logged changes that could not be undone are kept in the job's table ``not_undone``.
+    """
+    changes, since = _t(spark, data_dir, "config_changes"), _as_of(spark) - RESTORE_AGE
+    problems = config_history.undoable_changes(changes, since).where("problem IS NOT NULL")
+    job_store(spark, "restore_config_as_of", data_dir).replace("not_undone", problems.select(*changes.columns, "problem"))
+    return config_history.restore_config(_t(spark, data_dir, "load_config"), changes, since)

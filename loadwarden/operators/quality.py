@@ -243,6 +243,20 @@ def validation_report(conf: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def target_tables(conf: DataFrame, objects: DataFrame) -> DataFrame:
+    """Each configured target with whether the local catalog has it as a table, and the other
+    types of object of that name."""
+    wanted = conf.select(norm_name("target_own").alias("owner"), norm_name("target_obj").alias("object_name")).distinct()
+    kind = F.col("object_type")
+    found = objects.where(F.col("db_link").isNull()).groupBy("owner", "object_name").agg(
+        F.max(kind == "TABLE").alias("exists"), F.array_sort(F.collect_set(F.when(kind != "TABLE", kind))).alias("other_types")
+    )
+    return wanted.join(found, ["owner", "object_name"], "left").select(
+        "owner", "object_name", F.coalesce("exists", F.lit(False)).alias("exists"),
+        F.coalesce("other_types", F.array().cast("array<string>")).alias("other_types"),
+    )
+
+
 # ---------------------------------------------------------------- change audit
 
 AUDIT_USER = "ETL_AUDIT"

@@ -11,6 +11,7 @@ from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows
 
 CASES = [
+    (jobs.target_tables_exist, jobs.TARGET_TABLES_EXIST_SQL),
     (jobs.config_rule_violations, jobs.CONFIG_RULE_VIOLATIONS_SQL),
     (jobs.run_log_rule_violations, jobs.RUN_LOG_RULE_VIOLATIONS_SQL),
     (jobs.change_log_rule_violations, jobs.CHANGE_LOG_RULE_VIOLATIONS_SQL),
@@ -35,11 +36,11 @@ def test_matches_sql(spark, job, sql, scale):
 def test_change_log_matches_sql_and_reruns_add_nothing(spark, scale, fresh_work):
     first = jobs.config_change_log(spark, sf_dir(scale))
     assert_same_rows(first, jobs.CONFIG_CHANGE_LOG_SQL, sf_dir(scale))
-    from loadwarden.plans.storage import TableStore
+    from loadwarden.plans.storage import job_store
 
-    n = TableStore(spark).read("config_change_log").count()
+    n = job_store(spark, "config_change_log", sf_dir(scale)).read("config_change_log").count()
     jobs.config_change_log(spark, sf_dir(scale))
-    assert TableStore(spark).read("config_change_log").count() == n == first.count()
+    assert job_store(spark, "config_change_log", sf_dir(scale)).read("config_change_log").count() == n == first.count()
 
 
 def _cfg(**kw):
@@ -75,7 +76,7 @@ def test_rules_null_check_passes(spark):
 def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
     """Config rows and catalog below are made up for the test."""
     from loadwarden.plans import config_audit
-    from loadwarden.plans.storage import TableStore
+    from loadwarden.plans.storage import job_store
     from loadwarden.schemas import CATALOG_OBJECTS
 
     store = TableStore(spark)
@@ -113,7 +114,7 @@ def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
 def test_copy_in_parts_gives_the_log_of_the_whole_copy(spark, fresh_work):
     """Config rows below are made up for the test."""
     from loadwarden.plans import config_audit
-    from loadwarden.plans.storage import TableStore
+    from loadwarden.plans.storage import job_store
     from loadwarden.schemas import CONFIG_COLUMNS, CONFIG_SNAPSHOTS
 
     def copy(day, *rows):
