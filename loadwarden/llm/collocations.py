@@ -5,9 +5,9 @@ with, in suffix order after all that it ends with, so one pass over each stream
 left and right parts, and a merge of both streams gives every way to cut a phrase. The streams are dealt
 out by range, and what a range needs from the ones before it is carried over, so no word is a hot key.
 
-Only phrases that are frequent enough are ever counted by their text: a phrase cannot be more frequent
-than its words and its pairs of words, so these are counted first, by hash, and mark a bit set of fixed
-size. Hashes only leave work out that cannot matter; the counts themselves are exact.
+Hardly any phrase is counted by its text that is not frequent enough: a phrase cannot be more frequent
+than its parts, so words, pairs and triples are counted first, by hash, and mark bit sets of fixed size.
+Hashes only leave work out that cannot matter; the counts themselves are exact.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _TABLE = bytes(0 if b in b" \t" + _STOPS else _LOWER[b] or 0xFF for b in range(256))
 _STOP = np.isin(np.arange(256), list(_STOPS))
 _FILTER_BITS = 27
+_MARKED = 3
 
 
 def _seeds(langs: pa.Array) -> np.ndarray:
@@ -56,31 +57,46 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> _U(6)).astype(np.int64)] >> (at & _U(63)) & _U(1)).astype(bool)
 
 
-def _frequent(texts: DataFrame, width: int, least: int, bits: np.ndarray | None) -> np.ndarray:
-    """A bit set that marks the hashes of all runs of ``width`` words that occur ``least`` times or more.
+def _runs(name: np.ndarray, follows: np.ndarray, marks: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words: the hash of the run of words from each place, and whether it may be frequent.
 
-    It has a fixed size (16 MB) and comes to the driver by its words of 64 bits. ``bits`` marks
-    the words that may be part of such a run.
+    A run may be if both runs a word shorter may be, and if its own hash is marked where ``marks`` has its length.
     """
-    shared = None if bits is None else texts.sparkSession.sparkContext.broadcast(bits)
+    able = np.ones(name.size, bool)
+    for width in range(1, longest + 1):
+        if width > 1:
+            able = able[:-1] & able[1:]
+        if width == 2:
+            able &= follows[1:]
+        keys = word_windows(name, width)
+        if width <= len(marks):
+            able &= _marked(marks[width - 1], keys)
+        yield width, able, keys
+
+
+def _frequent(texts: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarray:
+    """A bit set that marks the hashes of all runs that occur ``least`` times or more, of one word more
+    than the last of ``marks``.
+
+    It has a fixed size (16 MB) and comes to the driver by its words of 64 bits.
+    """
+    shared, width = texts.sparkSession.sparkContext.broadcast(marks), len(marks) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = _seeds(batch.column(1))
             for piece in pieces(batch.column(0), 8 << 20):
                 _, name, follows = _scan(piece, seeds)
-                if width > 1:
-                    able = _marked(shared.value, name)
-                    name = word_windows(name, 2)[follows[1:] & able[1:] & able[:-1]] if name.size > 1 else name[:0]
-                keys, n = np.unique(name, return_counts=True)
+                *_, (_, able, keys) = _runs(name, follows, shared.value, width)
+                keys, n = np.unique(keys[able], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
     counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     at = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
-    marks = counts.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")).alias("mark"))
-    marks = marks.toArrow()
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")
+    found = counts.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("mark")).toArrow()
     out = np.zeros(1 << (_FILTER_BITS - 6), _U)
-    out[marks["word"].to_numpy()] = marks["mark"].to_numpy().view(_U)
+    out[found["word"].to_numpy()] = found["mark"].to_numpy().view(_U)
     return out
 
 
@@ -92,12 +108,12 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     whole, a few megabytes at a time; null texts are empty and a null language is ``und``.
     """
     texts = docs.select(column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang"))
-    words = _frequent(texts, 1, least, None)
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((words, _frequent(texts, 2, least, words)))
+    marks: list[np.ndarray] = []
+    for _ in range(min(_MARKED, longest)):
+        marks.append(_frequent(texts, least, marks))
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, pairs = shared.value
         for batch in batches:
             seeds, langs = _seeds(batch.column(1)), pc.fill_null(batch.column(1), "und")
             for piece in pieces(batch.column(0), 8 << 20):
@@ -107,17 +123,9 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 # Rows without a phrase carry the number of all words.
                 lang, n = langs.slice(piece.first, texts_of.size).to_pylist(), texts_of.tolist()
                 phrase, size = [None] * texts_of.size, [0] * texts_of.size
-                linked = np.zeros(name.size, bool)
-                if name.size > 1:
-                    linked[1:] = follows[1:] & _marked(pairs, word_windows(name, 2))
-                able = _marked(singles, name)
-                for width in range(1, longest + 1):
-                    if width > 1:
-                        able = able[:-1] & linked[width - 1 :]
+                for width, able, keys in _runs(name, follows, shared.value, longest):
                     at = np.flatnonzero(able)
-                    if not at.size:
-                        break
-                    _, one, times = np.unique(word_windows(name, width)[at], return_index=True, return_counts=True)
+                    _, one, times = np.unique(keys[at], return_index=True, return_counts=True)
                     for i in at[one].tolist():
                         lang.append(langs[piece.first + int(found.text[i])].as_py())
                         phrase.append(b" ".join(lower[a:b] for a, b in zip(found.start[i : i + width].tolist(), found.end[i : i + width].tolist())).decode())
