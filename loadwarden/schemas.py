@@ -79,6 +79,8 @@ CATALOG_TYPES = _struct(
     ("owner", S), ("type_name", S), ("typecode", S), ("predefined", S), ("instantiable", S),
 )
 
+TABLE_ROWS = T.StructType(_struct(("owner", S), ("object_name", S)).fields + [T.StructField("row_values", T.ArrayType(S), True)])
+
 HIERARCHY_EDGES = _struct(("id", L), ("prior_id", L), ("yield", T.DecimalType(3, 2)))
 
 TABLES: dict[str, T.StructType] = {
@@ -93,5 +95,6 @@ TABLES: dict[str, T.StructType] = {
     "catalog_constraints": CATALOG_CONSTRAINTS,
     "constraint_columns": CONSTRAINT_COLUMNS,
     "catalog_types": CATALOG_TYPES,
+    "table_rows": TABLE_ROWS,
     "hierarchy_edges": HIERARCHY_EDGES,
 }

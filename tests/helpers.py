@@ -12,7 +12,7 @@ import duckdb
 TABLE_NAMES = (
     "load_config", "config_snapshots", "config_changes", "load_runs", "run_errors", "metric_samples",
     "catalog_objects", "catalog_columns", "catalog_constraints", "constraint_columns", "catalog_types",
-    "hierarchy_edges",
+    "hierarchy_edges", "table_rows",
 )
 
 
