@@ -11,6 +11,7 @@ they lie; texts are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,25 @@ LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 12
 BLOCK_BYTES = 16 << 20
 
 
+def _all_free(free: np.ndarray, length: int) -> np.ndarray:
+    """Whether ``length`` words from each place are all free."""
+    taken = np.append(0, np.cumsum(~free))
+    return taken[length:] == taken[: taken.size - length] if free.size >= length else np.zeros(0, bool)
+
+
+def _run_lengths(item: np.ndarray, doc: np.ndarray, free_item: np.ndarray, free_doc: np.ndarray, i: int, at: np.ndarray) -> np.ndarray:
+    """How many free words from place ``i`` of the item stand at each place of the document too."""
+    lengths, going = np.zeros(at.size, np.int64), np.arange(at.size)
+    for n in range(item.size - i):
+        going = going[at[going] + n < doc.size]
+        place = at[going] + n
+        going = going[free_doc[place] & (doc[place] == item[i + n])] if free_item[i + n] else going[:0]
+        if not going.size:
+            break
+        lengths[going] += 1
+    return lengths
+
+
 def common_tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (place in item, place in document, length), longest first.
 
@@ -34,18 +54,18 @@ def common_tiles(item: np.ndarray, doc: np.ndarray, least: int) -> list[tuple[in
     length = max(least, item.size)
     while True:
         own, other = word_windows(item, length), word_windows(doc, length)
+        open_doc = _all_free(free_doc, length)
         matches = []
-        for i in np.flatnonzero(np.isin(own, other)).tolist():
-            for j in np.flatnonzero(other == own[i]).tolist():
-                if not (free_item[i : i + length].all() and free_doc[j : j + length].all()):
-                    continue
-                if i and j and free_item[i - 1] and free_doc[j - 1] and item[i - 1] == doc[j - 1]:
-                    continue
-                n = min(item.size - i, doc.size - j)
-                same = (item[i : i + n] == doc[j : j + n]) & free_item[i : i + n] & free_doc[j : j + n]
-                matches.append((n if same.all() else int(np.argmin(same)), -i, -j))
+        for i in np.flatnonzero(_all_free(free_item, length) & np.isin(own, other)).tolist():
+            at = np.flatnonzero(open_doc & (other == own[i]))
+            if i and free_item[i - 1]:
+                # Inside a run that starts earlier.
+                at = at[(at == 0) | ~free_doc[at - 1] | (doc[at - 1] != item[i - 1])]
+            matches += zip(_run_lengths(item, doc, free_item, free_doc, i, at).tolist(), repeat(-i), (-at).tolist())
         marked = False
         for n, i, j in sorted(matches, reverse=True):
+            if not free_item.any():
+                return tiles
             if free_item[-i : n - i].all() and free_doc[-j : n - j].all():
                 free_item[-i : n - i] = free_doc[-j : n - j] = False
                 tiles.append((-i, -j, n))

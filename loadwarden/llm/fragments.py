@@ -13,8 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadwarden.llm.corpus import column
 
 BLOCK_KEYS = 1 << 20
+RANGE_BYTES = 128 << 20
 PACKED = "fragment int, ids binary, runs binary, keys binary, extra binary"
 _PACKED_ARROW = pa.schema(
     [("fragment", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary()), ("keys", pa.binary()), ("extra", pa.binary())]
@@ -25,16 +29,24 @@ _SHARED_ARROW = pa.schema([("id", pa.int64()), ("keys", pa.binary()), ("spread",
 _U = np.uint64
 
 
-def fragment_bits(spark: SparkSession, partitions_each: int = 1) -> int:
+def text_bytes(texts: DataFrame, text_col: str = "text") -> int:
+    """Bytes of all texts of a column."""
+    return int(texts.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0)
+
+
+def fragment_bits(spark: SparkSession, partitions_each: int = 1, size: int = 0) -> int:
     """Two to this power ranges: one for so many shuffle partitions, and 65,536 at most.
 
-    There are 32 at least for one partition each, so that small inputs use many cores.
+    There are 32 at least for one partition each, so that small inputs use many cores. With the
+    ``size`` of the texts in bytes there is also one for each ``RANGE_BYTES``, so what a task holds
+    stays the same as the input grows, up to 8 TB of text.
 
     Answers come back as one row for each document and range, so a job that sends few keys for
     its texts does better with fewer ranges.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(16, max(5 if partitions_each == 1 else 3, ((partitions - 1) // partitions_each).bit_length()))
+    by_size = (-(-size // RANGE_BYTES) - 1).bit_length() if size else 0
+    return min(16, max(5 if partitions_each == 1 else 3, ((partitions - 1) // partitions_each).bit_length(), by_size))
 
 
 class Packer:

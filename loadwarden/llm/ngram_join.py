@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.llm.components import connected_components
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
-from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, shared_keys
+from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, shared_keys, text_bytes
 from loadwarden.llm.wordhash import WORDS_FOLDED, Piece, mix, pieces, split_words, text_ranges, word_windows
 from loadwarden.session import checkpoint
 
@@ -72,7 +72,7 @@ def _candidates(texts: DataFrame, sizes: DataFrame, width: int, percent: int) ->
     ``keys`` are those n-grams, ``shared`` their number, ``rare`` the ones of which any partner
     must have one, ``common`` how widespread they are, ``parity`` a digest that tells sets apart.
     """
-    bits = fragment_bits(texts.sparkSession)
+    bits = fragment_bits(texts.sparkSession, size=text_bytes(texts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, seen = Packer(bits), set()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -72,13 +74,16 @@ def secret_spans(text: str, allowed: frozenset[str], window: int = 20) -> list[t
         for m in form.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
-    known = list(found)
+    # Of the finds that start before a place, the one that reaches furthest tells whether any covers it.
+    starts = sorted(start for start, _, _ in found)
+    reach = list(accumulate((end for _, _, end in sorted(found)), max))
     for m in CANDIDATE.finditer(text):
         own = m.group()
         bound = next(bits for form, bits in CLASSES if form.fullmatch(own))
         if bound is None or own in allowed or any(a.fullmatch(own) for a in ALLOWED):
             continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         if highest_entropy(own, window) >= bound:
             found.append((m.start(), len(FORMS), m.end()))

@@ -13,7 +13,6 @@ two exchanges (symbols, then windows with a repeated symbol) move keys and no te
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
-from loadwarden.llm.fragments import PACKED, Packer, as_sent, fragment_bits, shared_keys
+from loadwarden.llm.fragments import PACKED, Packer, as_sent, fragment_bits, shared_keys, text_bytes
 from loadwarden.llm.wordhash import Piece, mix, pieces, split_words, text_ranges, word_windows
 
 ROUNDS = 4
@@ -121,7 +120,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, text_col: str = "te
     (input columns of those names are replaced). A null text reads as empty; repeated rows are
     copies of each other; texts under ``width`` words stay as they are but for white space.
     """
-    bits = fragment_bits(docs.sparkSession, partitions_each=4)
+    bits = fragment_bits(docs.sparkSession, 4, text_bytes(docs, text_col))
     texts = docs.select(row_key(docs).alias("id"), column(text_col).alias("text"))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -59,3 +60,9 @@ def test_finds_whole_partial_and_reordered_items(spark):
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [3, 4, 5, 6, 7]
     assert benchmark_leaks(docs, items.limit(0)).collect() == [] == benchmark_leaks(docs.limit(0), items).collect()
     assert drop_contaminated(docs, items.limit(0)).count() == 8
+
+
+def test_a_long_text_of_one_word_takes_seconds():
+    item, doc = np.full(50, 7, np.uint64), np.full(250_000, 7, np.uint64)
+    began = time.process_time()
+    assert common_tiles(item, doc, 8) == [(0, 0, 50)] and time.process_time() - began < 10

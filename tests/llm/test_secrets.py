@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from math import log2
 
@@ -60,3 +61,51 @@ def test_finds_each_form_and_nothing_else(spark):
     allowed = find_secrets(docs, allowed=[random_text]).where("doc_id = 2").first()
     assert allowed.secrets == []
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def plain_forms(text):
+    """The base forms, a character at a time."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    take = lambda at, allowed: next((i for i in range(at, len(text)) if text[i] not in allowed), len(text))
+    skip = lambda at, allowed: at + 1 if text[at : at + 1] and text[at] in allowed else at
+
+    def assign(at):
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at : at + len(name)].lower() == name and text[at : at + len(name)].isascii():
+                sign = take(skip(at + len(name), "\"'"), " ")
+                if text[sign : sign + 1] in (":", "="):
+                    value = skip(take(sign + 1, " "), "\"'")
+                    return value, take(value, letters + "+/_.=-")
+        return at, at
+
+    access = lambda at: (at, take(at + 4, letters[:26] + letters[52:]) if text.startswith("AKIA", at) else at)
+    digits = lambda at: (at, take(at, "0123456789abcdef"))
+    found = []
+    for kind, (form, least, shortest) in enumerate(((assign, 8, 1), (access, 16, 5), (digits, 32, 1))):
+        at = 0
+        while at < len(text):
+            start, end = form(at)
+            if end - start < shortest:
+                at += 1
+                continue
+            if end - start >= least:
+                found.append((at, kind, end))
+            at = end
+    return sorted(found)
+
+
+def test_base_forms_equal_a_plain_search():
+    rng = random.Random(9)
+    parts = ["password", "PassWd", "secret", "token", "api_key", "apikey", "ſecret", "=", ": ", "'", '"', " ", "é", "hunter2", "hunter2x", KEY[:12], KEY, "AKIA", HEX, HEX[:20], "ab", "G", "\n", "-", "."]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 16)))
+        assert [s for s in secret_spans(text, frozenset()) if s[1] < 3] == plain_forms(text), text
+
+
+def test_a_long_text_full_of_secrets_takes_seconds():
+    rng = random.Random(3)
+    value = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=24))
+    text = " ".join(f"token={value()} {value()}" for _ in range(20_000))
+    began = time.process_time()
+    found = secret_spans(text, frozenset())
+    assert len(text) > 1_000_000 and len(found) > 35_000 and time.process_time() - began < 20
