@@ -10,7 +10,9 @@ import corpus_pipeline
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(7)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9))) for _ in range(n))
-    item, shared, near = prose(30), prose(20), prose(200)
+    item, shared = prose(30), prose(20)
+    # Lines this short are never repeated ones, so only the near-duplicate stage can tell.
+    near = "\n".join(prose(2) for _ in range(100))
     texts = {i: prose(120) for i in range(20)}
     texts |= {20: "short", 21: f"{prose(70)}\n{shared}", 22: f"{prose(70)}\n{shared}", 23: near, 24: near + " and more", 25: f"{prose(60)} {item}", 26: None}
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
