@@ -33,6 +33,7 @@ _TABLE = bytes(0 if b in b" \t" + _STOPS else _LOWER[b] or 0xFF for b in range(2
 _STOP = np.isin(np.arange(256), list(_STOPS))
 _FILTER_BITS = 27
 _MARKED = 3
+_PIECE_BYTES = 3 << 20
 
 
 def _seeds(langs: pa.Array) -> np.ndarray:
@@ -46,9 +47,9 @@ def _scan(piece: Piece, seeds: np.ndarray) -> tuple[Words, np.ndarray, np.ndarra
     """Words of a piece, with names that differ by language, and whether each follows the one before
     it directly, without a stop or another text between."""
     words = split_words(piece, _TABLE)
-    stops = np.append(0, np.cumsum(_STOP[piece.data]))
+    stops = np.cumsum(_STOP[piece.data], dtype=np.int32)
     follows = np.zeros(words.start.size, bool)
-    follows[1:] = (stops[words.start[1:]] == stops[words.end[:-1]]) & (words.text[1:] == words.text[:-1])
+    follows[1:] = (stops[words.start[1:] - 1] == stops[words.end[:-1] - 1]) & (words.text[1:] == words.text[:-1])
     return words, mix(words.name ^ seeds[piece.first + words.text]), follows
 
 
@@ -85,7 +86,7 @@ def _frequent(texts: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = _seeds(batch.column(1))
-            for piece in pieces(batch.column(0), 8 << 20):
+            for piece in pieces(batch.column(0), _PIECE_BYTES):
                 _, name, follows = _scan(piece, seeds)
                 *_, (_, able, keys) = _runs(name, follows, shared.value, width)
                 keys, n = np.unique(keys[able], return_counts=True)
@@ -116,7 +117,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds, langs = _seeds(batch.column(1)), pc.fill_null(batch.column(1), "und")
-            for piece in pieces(batch.column(0), 8 << 20):
+            for piece in pieces(batch.column(0), _PIECE_BYTES):
                 found, name, follows = _scan(piece, seeds)
                 lower = piece.data.tobytes().translate(_LOWER)
                 texts_of = np.bincount(found.text, minlength=piece.bounds.size - 1)
