@@ -34,6 +34,7 @@ _STOP = np.isin(np.arange(256), list(_STOPS))
 _FILTER_BITS = 27
 _MARKED = 3
 _PIECE_BYTES = 3 << 20
+_HELD = 1 << 18
 
 
 def _seeds(langs: pa.Array) -> np.ndarray:
@@ -58,10 +59,10 @@ def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[(at >> _U(6)).astype(np.int64)] >> (at & _U(63)) & _U(1)).astype(bool)
 
 
-def _runs(name: np.ndarray, follows: np.ndarray, marks: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(name: np.ndarray, follows: np.ndarray, marks: np.ndarray, marked: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For 1, 2, ... words: the hash of the run of words from each place, and whether it may be frequent.
 
-    A run may be if both runs a word shorter may be, and if its own hash is marked where ``marks`` has its length.
+    A run may be if both runs a word shorter may be and, up to ``marked`` words, if its own hash is in ``marks``.
     """
     able = np.ones(name.size, bool)
     for width in range(1, longest + 1):
@@ -70,25 +71,25 @@ def _runs(name: np.ndarray, follows: np.ndarray, marks: list[np.ndarray], longes
         if width == 2:
             able &= follows[1:]
         keys = word_windows(name, width)
-        if width <= len(marks):
-            able &= _marked(marks[width - 1], keys)
+        if width <= marked:
+            able &= _marked(marks, keys)
         yield width, able, keys
 
 
-def _frequent(texts: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarray:
-    """A bit set that marks the hashes of all runs that occur ``least`` times or more, of one word more
-    than the last of ``marks``.
+def _mark_frequent(texts: DataFrame, least: int, marks: np.ndarray, width: int) -> None:
+    """Add the hashes of all runs of ``width`` words that occur ``least`` times or more to ``marks``,
+    which has those of the shorter ones.
 
-    It has a fixed size (16 MB) and comes to the driver by its words of 64 bits.
+    The bit set has a fixed size (16 MB) and comes to the driver by its words of 64 bits.
     """
-    shared, width = texts.sparkSession.sparkContext.broadcast(marks), len(marks) + 1
+    shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds = _seeds(batch.column(1))
             for piece in pieces(batch.column(0), _PIECE_BYTES):
                 _, name, follows = _scan(piece, seeds)
-                *_, (_, able, keys) = _runs(name, follows, shared.value, width)
+                *_, (_, able, keys) = _runs(name, follows, shared.value, width - 1, width)
                 keys, n = np.unique(keys[able], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
@@ -96,9 +97,8 @@ def _frequent(texts: DataFrame, least: int, marks: list[np.ndarray]) -> np.ndarr
     at = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")
     found = counts.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("mark")).toArrow()
-    out = np.zeros(1 << (_FILTER_BITS - 6), _U)
-    out[found["word"].to_numpy()] = found["mark"].to_numpy().view(_U)
-    return out
+    shared.destroy()
+    marks[found["word"].to_numpy()] |= found["mark"].to_numpy().view(_U)
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -109,33 +109,43 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     whole, a few megabytes at a time; null texts are empty and a null language is ``und``.
     """
     texts = docs.select(column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang"))
-    marks: list[np.ndarray] = []
-    for _ in range(min(_MARKED, longest)):
-        marks.append(_frequent(texts, least, marks))
+    marks, marked = np.zeros(1 << (_FILTER_BITS - 6), _U), min(_MARKED, longest)
+    for width in range(1, marked + 1):
+        _mark_frequent(texts, least, marks, width)
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Phrases by hash, with their text from where they were first seen; None counts all words.
+        held: dict[int | str, list] = {}
+
+        def flush() -> pa.RecordBatch:
+            columns = [pa.array([row[i] for row in held.values()], t) for i, t in enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))]
+            held.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
+
         for batch in batches:
             seeds, langs = _seeds(batch.column(1)), pc.fill_null(batch.column(1), "und")
             for piece in pieces(batch.column(0), _PIECE_BYTES):
                 found, name, follows = _scan(piece, seeds)
                 lower = piece.data.tobytes().translate(_LOWER)
-                texts_of = np.bincount(found.text, minlength=piece.bounds.size - 1)
-                # Rows without a phrase carry the number of all words.
-                lang, n = langs.slice(piece.first, texts_of.size).to_pylist(), texts_of.tolist()
-                phrase, size = [None] * texts_of.size, [0] * texts_of.size
-                for width, able, keys in _runs(name, follows, shared.value, longest):
+                for lang, n in zip(langs.slice(piece.first, piece.bounds.size - 1).to_pylist(), np.bincount(found.text, minlength=piece.bounds.size - 1).tolist()):
+                    held.setdefault(lang, [lang, None, 0, 0])[3] += n
+                for width, able, keys in _runs(name, follows, shared.value, marked, longest):
                     at = np.flatnonzero(able)
-                    _, one, times = np.unique(keys[at], return_index=True, return_counts=True)
-                    for i in at[one].tolist():
-                        lang.append(langs[piece.first + int(found.text[i])].as_py())
-                        phrase.append(b" ".join(lower[a:b] for a, b in zip(found.start[i : i + width].tolist(), found.end[i : i + width].tolist())).decode())
-                    size += [width] * one.size
-                    n += times.tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())], names=["lang", "phrase", "size", "n"])
+                    own, one, times = np.unique(keys[at], return_index=True, return_counts=True)
+                    for key, i, n in zip(own.tolist(), at[one].tolist(), times.tolist()):
+                        row = held.get(key)
+                        if row is None:
+                            words = [lower[found.start[j] : found.end[j]] for j in range(i, i + width)]
+                            row = held[key] = [langs[piece.first + int(found.text[i])].as_py(), b" ".join(words).decode(), width, 0]
+                        row[3] += n
+                if len(held) > _HELD:
+                    yield flush()
+        yield flush()
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
     counted = checkpoint(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("phrase").isNull() | (F.col("a") >= least)))
+    shared.destroy()
     return counted.where("phrase IS NOT NULL"), counted.where("phrase IS NULL").select("lang", F.col("a").alias("n"))
 
 
