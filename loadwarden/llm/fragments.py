@@ -78,7 +78,10 @@ class Packer:
             cuts = np.flatnonzero(np.diff(fragment)) + 1
             for a, b in zip([0, *cuts], [*cuts, keys.size]):
                 own = ids[a:b]
-                at = np.concatenate([[0], np.flatnonzero(np.diff(own)) + 1])
+                new = own[1:] != own[:-1]
+                if extra.size:
+                    new |= extra[a + 1 : b] != extra[a : b - 1]
+                at = np.concatenate([[0], np.flatnonzero(new) + 1])
                 rows["fragment"].append(int(fragment[a]))
                 rows["ids"].append(own[at].tobytes())
                 rows["runs"].append(np.diff(np.append(at, b - a)).astype(np.uint32).tobytes())

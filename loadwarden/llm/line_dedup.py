@@ -1,18 +1,18 @@
-"""Find lines that repeat across documents, exactly or with a few characters changed.
-
-The edits allowed grow with the line: one for each 20 characters, and a fixed number at least.
-A short line of n characters is cut into one segment more than the edits allowed, so a line within
-that distance holds one segment unchanged, near its old place. Lines send hashes of their own
-segments and of the substrings where a line of a near length could have one; equal hashes make
-candidates. A fixed-width parity of three-character runs, which each edit changes by few bits,
-thins them where they meet. Long lines within their limit share a run of characters of a known
-length; the least hash of ten characters in each such run is sent, so equal runs meet, and length
-and letter counts thin those. A bit-parallel edit distance decides.
+"""Find lines that repeat across documents, exactly or with a few characters or words changed.
+
+Two lines are near within a fixed number of changed characters. Lines of ten words and more are
+also near within a number of changed words that grows with the line: one, and one more for each
+20 words. Both searches cut a line into one segment more than the changes allowed, so a near line
+holds one segment unchanged, close to its old place. Lines send hashes of their own segments and
+of the places where a line of a near length could have one; equal hashes make candidates. A parity
+of the line's character runs or words, which each change alters by few bits, thins them where they
+meet. A banded bit-parallel edit distance decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,39 +21,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
-from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, unpack
-from loadwarden.llm.wordhash import Piece, mix, pieces, powers
+from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, text_bytes, unpack
+from loadwarden.llm.wordhash import Piece, mix, pieces, powers, split_words
 from loadwarden.session import checkpoint, checkpoint_counting
 
 _U = np.uint64
 _BASE = 0xA24BAED4963EE407
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_COMPARED = 1 << 20
 _LAST_PAIRS = 1 << 14
-_SHARE = 20
-_GRAM = 10
-_LONGEST = (1 << 16) - 1
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Lines of fewer words are compared by characters only.
+_FEWEST_WORDS = 10
+_WORDS_A_CHANGE = 20
+# From this limit on all segments have the same width.
+_LAST_CLASS = 9
+_PARITY_BITS = 48
+_MOST_WORDS = (1 << 16) - 1
+# Low bits of a key: a line's own segment, a place to look for another's, and a segment of words.
+_OWN, _PROBE, _BY_WORDS = 1, 2, 4
+# Above this number of lines, a segment's lines are told apart by parts of their parity first.
+_CROWD = 64
 
 
 class Lines(NamedTuple):
-    """Lines of a piece: text and number in it, characters from start to end, and the hash."""
+    """Lines of a piece: text and number in it, characters from start to end, words from first to last, and the hash."""
 
     text: np.ndarray
     number: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
     name: np.ndarray
     letters: np.ndarray
-    sums: np.ndarray
+    words: np.ndarray
 
-    def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the characters from start to end."""
-        return (self.sums[end] - self.sums[start]) * powers(_INVERSE, self.sums.size)[start]
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    sums = np.zeros(values.size + 1, _U)
+    np.cumsum(values * powers(_BASE, values.size), out=sums[1:])
+    return sums
 
-def split_lines(piece: Piece) -> Lines:
+
+def part(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the values from start to end, wherever they stand."""
+    return (sums[end] - sums[start]) * powers(_INVERSE, sums.size)[start]
+
+
+def split_lines(piece: Piece) -> tuple[Lines, np.ndarray]:
+    """Lines of a piece, and the running sums of its characters."""
     letters = np.frombuffer(piece.data.tobytes().decode().encode("utf-32-le"), np.uint32)
-    bounds = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])[piece.bounds]
+    place = np.concatenate([[0], np.cumsum((piece.data & 0xC0) != 0x80)])
+    bounds = place[piece.bounds]
     breaks = np.flatnonzero(letters == 10)
     own = np.searchsorted(bounds, breaks, "right") - 1
     start = np.concatenate([bounds[:-1], breaks + 1])
@@ -65,10 +84,11 @@ def split_lines(piece: Piece) -> Lines:
     last = np.append(text[1:] != text[:-1], True)
     end = np.where(last, bounds[text + 1], np.append(start[1:], 0) - 1)
     number = np.arange(text.size) - np.searchsorted(text, text)
-    sums = np.zeros(letters.size + 1, _U)
-    np.cumsum((letters.astype(_U) + _U(1)) * powers(_BASE, letters.size), out=sums[1:])
-    lines = Lines(text, number, start, end, start, letters, sums)
-    return lines._replace(name=mix(lines.part(start, end) + mix((end - start).astype(_U))))
+    words = split_words(piece)
+    begins = place[words.start]
+    sums = running_sums(letters.astype(_U) + _U(1))
+    name = mix(part(sums, start, end) + mix((end - start).astype(_U)))
+    return Lines(text, number, start, end, np.searchsorted(begins, start), np.searchsorted(begins, end), name, letters, words.name), sums
 
 
 def parities(lines: Lines, chosen: np.ndarray) -> np.ndarray:
@@ -82,9 +102,10 @@ def parities(lines: Lines, chosen: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(runs, ends)[::2] if chosen.size else np.zeros(0, _U)
 
 
-def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Hashes with role bits: 1 for a line's own segment, 2 for a place to look for another's."""
+def segment_keys(lines: Lines, sums: np.ndarray, chosen: np.ndarray, edits: int) -> np.ndarray:
+    """Keys of the segments of characters, a row for each chosen line."""
     start, size = lines.start[chosen], lines.end[chosen] - lines.start[chosen]
+    keys = []
     for less in range(edits + 1):
         other = size - less
         for i in range(edits + 1):
@@ -94,78 +115,119 @@ def segment_keys(lines: Lines, chosen: np.ndarray, edits: int) -> Iterator[tuple
             at, width = i * short + longer, short + (i >= edits + 1 - extra)
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
                 begin = start + at + shift
-                key = mix(lines.part(begin, begin + width) + mix(other.astype(_U) * _U(edits + 1) + _U(i)))
-                yield key, 3 if less == 0 == shift else 2
-
-
-def run_keys(lines: Lines, chosen: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``chosen`` and keys: the least hash of ``_GRAM`` characters in each run of ``run``."""
-    n = lines.letters.size
-    if not chosen.size:
-        return np.zeros(0, np.int64), np.zeros(0, _U)
-    start = np.arange(n - _GRAM + 1)
-    grams = mix(lines.part(start, start + _GRAM))
-    least = np.lib.stride_tricks.sliding_window_view(grams, run - _GRAM + 1).min(axis=1)
-    counts = lines.end[chosen] - lines.start[chosen] - run + 1
-    own = np.repeat(np.arange(chosen.size), counts)
-    keys = least[np.arange(own.size) + np.repeat(lines.start[chosen] - np.cumsum(counts) + counts, counts)]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (own[1:] != own[:-1]))
-    return own[new], mix(keys[new] + _U(run))
-
-
-def letter_counts(lines: Lines, chosen: np.ndarray) -> np.ndarray:
-    """Length (16 bits) and how many characters fall in each of 12 classes (4 bits each, modulo 16)."""
-    start, end = lines.start[chosen], lines.end[chosen]
-    out = np.minimum(end - start, _LONGEST).astype(_U)
-    kind = (lines.letters * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(12)
-    for i in range(12):
-        so_far = np.append(0, np.cumsum(kind == i))
-        out |= ((so_far[end] - so_far[start]) & 15).astype(_U) << _U(16 + 4 * i)
-    return out
-
-
-def run_pairs(names: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Pairs of names with an equal key whose lengths and letter counts leave room for their limit."""
-    size = (counts & _U(_LONGEST)).astype(np.int64)
-    order = np.lexsort((names, size, keys))
-    names, keys, counts, size = names[order], keys[order], counts[order], size[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))[: names.size]
-    names, keys, counts, size = names[new], keys[new], counts[new], size[new]
-    found, i, step = [np.zeros((0, 2), np.int64)], np.arange(names.size), 1
+                key = mix(part(sums, begin, begin + width) + mix(other.astype(_U) * _U(edits + 1) + _U(i)))
+                keys.append(key & ~_U(7) | _U(_OWN | _PROBE if less == 0 == shift else _PROBE))
+    return np.stack(keys, axis=1)
+
+
+def word_limit(words):
+    """Changed words allowed between lines of which the longer has so many."""
+    return 1 + words // _WORDS_A_CHANGE
+
+
+def word_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``chosen`` and keys of the segments of words; lines of a limit share one width.
+
+    The longer line of a pair counts segments from its start. If the segments before an unchanged
+    one have as many changes as there are of them, and one such always exists within the limit,
+    the shorter line has it moved by no more words than that.
+    """
+    sums, size = running_sums(lines.words), lines.last[chosen] - lines.first[chosen]
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
+    for limit in range(1, _LAST_CLASS + 1):
+        fewest = max(_FEWEST_WORDS, _WORDS_A_CHANGE * (limit - 1))
+        width = fewest // (limit + 1)
+        able = size >= max(_FEWEST_WORDS, fewest - limit)
+        if limit < _LAST_CLASS:
+            able &= size < _WORDS_A_CHANGE * limit
+            places = np.unique(np.concatenate([np.arange(i * width - i, i * width + i + 1) for i in range(limit + 1)]))
+            which = np.flatnonzero(able)
+            own, at = np.repeat(which, places.size), np.tile(places, which.size)
+            fits = at + width <= size[own]
+            own, at = own[fits], at[fits]
+        else:
+            which = np.flatnonzero(able)
+            counts = size[which] - width + 1
+            own = np.repeat(which, counts)
+            at = np.arange(own.size) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin = lines.first[chosen][own] + at
+        key = mix(part(sums, begin, begin + width) + _U(limit)) & ~_U(7) | _U(_PROBE | _BY_WORDS)
+        indexed = (at % width == 0) & (at // width <= word_limit(size[own])) & (size[own] >= fewest)
+        owners.append(own)
+        keys.append(key | indexed.astype(_U) * _U(_OWN))
+    own, keys = np.concatenate(owners), np.concatenate(keys)
+    order = np.argsort(own, kind="stable")
+    return own[order], keys[order]
+
+
+def word_parities(lines: Lines, chosen: np.ndarray) -> np.ndarray:
+    """48 parity bits of the words of each chosen line, and above them how many words it has."""
+    bits = np.append(_U(1) << (lines.words >> _U(32)) % _U(_PARITY_BITS), _U(0))
+    ends = np.stack([lines.first[chosen], lines.last[chosen]], axis=1).reshape(-1)
+    parity = np.bitwise_xor.reduceat(bits, ends)[::2] if chosen.size else np.zeros(0, _U)
+    return parity | np.minimum(lines.last[chosen] - lines.first[chosen], _MOST_WORDS).astype(_U) << _U(_PARITY_BITS)
+
+
+def _split_crowds(group: np.ndarray, size: np.ndarray, words: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and new groups in which lines of crowded groups meet only if a part of their parity is equal.
+
+    A limit of k words changes 2 k bits at most, so of 2 k + 1 parts one is equal.
+    """
+    limit = word_limit((sketch >> _U(_PARITY_BITS)).astype(np.int64))
+    most = np.maximum.reduceat(limit, np.flatnonzero(np.append(True, group[1:] != group[:-1])))
+    most = most[np.cumsum(np.append(False, group[1:] != group[:-1]))]
+    crowded = words & (size > _CROWD) & (most < _LAST_CLASS)
+    rows, groups = [np.flatnonzero(~crowded)], [group[~crowded]]
+    for changes in np.unique(most[crowded]).tolist():
+        some = np.flatnonzero(crowded & (most == changes))
+        parts = 2 * changes + 1
+        for i in range(parts):
+            low, high = _PARITY_BITS * i // parts, _PARITY_BITS * (i + 1) // parts
+            value = sketch[some] >> _U(low) & _U((1 << high - low) - 1)
+            rows.append(some)
+            groups.append(mix(group[some] + mix(value * _U(parts) + _U(i + 1))))
+    return np.concatenate(rows), np.concatenate(groups)
+
+
+def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> np.ndarray:
+    """Pairs of names that share a segment and whose parities leave room for their limit."""
+    order = np.argsort(keys)
+    group = keys[order] >> _U(2)
+    same = group[1:] == group[:-1]
+    order = order[np.append(same, False) | np.append(False, same)] if order.size else order
+    order = order[np.lexsort((names[order], keys[order] >> _U(2)))]
+    if not order.size:
+        return np.zeros((0, 2), np.int64)
+    names, keys, sketch = names[order], keys[order], sketch[order]
+    group = keys >> _U(2)
+    at = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (names[1:] != names[:-1])))
+    role = np.bitwise_or.reduceat(keys & _U(_OWN | _PROBE), at)
+    names, group, sketch = names[at], group[at], sketch[at]
+    _, size = np.unique(group, return_counts=True)
+    words = group & _U(1) == 1
+    rows, group = _split_crowds(group, np.repeat(size, size), words, sketch)
+    order = np.argsort(group, kind="stable")
+    rows, group = rows[order], group[order]
+    found, i, step = [np.zeros((0, 2), np.int64)], np.arange(rows.size), 1
     while i.size:
-        i = i[i + step < names.size]
-        j = i + step
-        # Lengths ascend, so what is too long now stays so.
-        able = (keys[i] == keys[j]) & ((size[j] - size[i] <= size[j] // _SHARE) | (size[j] == _LONGEST))
-        i, j = i[able], j[able]
-        apart = np.zeros(i.size, np.int64)
-        for k in range(16, 64, 4):
-            less = ((counts[i] >> _U(k)) - (counts[j] >> _U(k)) & _U(15)).astype(np.int64)
-            apart += np.minimum(less, 16 - less)
-        near = (apart <= 2 * (size[j] // _SHARE)) | (size[j] == _LONGEST)
-        found.append(np.stack([names[i[near]], names[j[near]]], axis=1))
+        i = i[i + step < rows.size]
+        i = i[group[i] == group[i + step]]
+        a, b = rows[i], rows[i + step]
+        apart = sketch[a] ^ sketch[b]
+        x, y = (sketch[a] >> _U(_PARITY_BITS)).astype(np.int64), (sketch[b] >> _U(_PARITY_BITS)).astype(np.int64)
+        limit = word_limit(np.maximum(x, y))
+        near = (np.abs(x - y) <= limit) & (np.bitwise_count(apart & _U((1 << _PARITY_BITS) - 1)) <= 2 * limit)
+        near |= np.maximum(x, y) == _MOST_WORDS
+        near = np.where(words[a], near, np.bitwise_count(apart) <= 6 * edits)
+        near &= (role[a] | role[b]) & _U(_OWN) != 0
+        found.append(np.sort(np.stack([names[a[near]], names[b[near]]], axis=1), axis=1))
         step += 1
-    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+    pairs = np.concatenate(found)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    return pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)]]
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Insertions, deletions and changes that turn ``a`` into ``b``, a column of the table at a time."""
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, len(a) - 1
-    more, less, total = every, 0, len(a)
-    for c in b:
-        same = places.get(c, 0)
-        across = ((same & more) + more ^ more) | same
-        up, down = less | every & ~(across | more), more & across
-        total += (up >> last & 1) - (down >> last & 1)
-        up, down = up << 1 | 1, down << 1
-        more, less = (down | ~(same | less | up)) & every, up & (same | less) & every
-    return total
-
-
-def within_edits(a: str, b: str, edits: int) -> bool:
+def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions or changes turn ``a`` into ``b``.
 
     Only places of ``a`` at most ``edits`` from the place in ``b`` can matter: bit d + edits of
@@ -173,8 +235,11 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    if edits > 4 and a:
-        return edit_distance(a, b) <= edits
+    # What both begin or end with needs no edits.
+    shorter = min(len(a), len(b))
+    begin = next((i for i in range(shorter) if a[i] != b[i]), shorter)
+    end = next((i for i in range(shorter - begin) if a[-1 - i] != b[-1 - i]), shorter - begin)
+    a, b = a[begin : len(a) - end], b[begin : len(b) - end]
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + edits)
@@ -193,14 +258,22 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
 
 
+def near_lines(a: str, b: str, edits: int) -> bool:
+    """Whether few enough characters or words were changed."""
+    if within_edits(a, b, edits):
+        return True
+    x, y = _WORD.findall(a), _WORD.findall(b)
+    return min(len(x), len(y)) >= _FEWEST_WORDS and within_edits(x, y, word_limit(max(len(x), len(y))))
+
+
 def _line_table(keyed: DataFrame, least: int) -> DataFrame:
-    """``row``, ``number`` and ``name`` of each line of at least ``least`` characters."""
+    """``row``, ``number`` and ``name`` of each line with a word and at least ``least`` characters."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column("text")):
-                lines = split_lines(piece)
-                long = np.flatnonzero(lines.end - lines.start >= least)
+                lines, _ = split_lines(piece)
+                long = np.flatnonzero((lines.end - lines.start >= least) & (lines.last > lines.first))
                 rows = batch.column("row").take(pa.array(piece.first + lines.text[long]))
                 yield pa.RecordBatch.from_arrays(
                     [rows, pa.array(lines.number[long].astype(np.int32)), pa.array(lines.name[long].view(np.int64))], names=["row", "number", "name"]
@@ -210,78 +283,50 @@ def _line_table(keyed: DataFrame, least: int) -> DataFrame:
 
 
 def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
-    """Hashes (a, b) of different lines that may be within their limit of edits."""
-    bits = fragment_bits(texts.sparkSession)
-    # From this length on the limit is above ``edits``. A line within it may be shorter by as much,
-    # and k edits leave a run of at least 19 k / (k + 1) characters.
-    border = _SHARE * (edits + 1)
-    run = -(-(_SHARE - 1) * (edits + 1) // (edits + 2))
+    """Hashes (a, b) of different lines that may be near."""
+    # Few ranges, since a line's hash and parity travel to each range that gets a key of it.
+    bits = fragment_bits(texts.sparkSession, 4, text_bytes(texts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, seen = Packer(bits), set()
         for batch in batches:
             for piece in pieces(batch.column(0)):
-                lines = split_lines(piece)
-                long = np.flatnonzero(lines.end - lines.start >= least)
+                lines, sums = split_lines(piece)
+                long = np.flatnonzero((lines.end - lines.start >= least) & (lines.last > lines.first))
                 new = [i for i, name in zip(long.tolist(), lines.name[long].tolist()) if name not in seen and not seen.add(name)]
                 new = np.array(new, np.int64)
-                size = lines.end[new] - lines.start[new]
-                longer = new[size >= border - edits - 1]
-                own, keys = run_keys(lines, longer, run)
-                for full in packer.add(lines.name[longer].view(np.int64)[own], keys & ~_U(3), letter_counts(lines, longer)[own]):
-                    yield full
-                new = new[size < border]
-                names, parity = lines.name[new].view(np.int64), parities(lines, new)
-                for key, role in segment_keys(lines, new, edits):
-                    for full in packer.add(names, key & ~_U(3) | _U(role), parity):
-                        yield full
+                keys = segment_keys(lines, sums, new, edits)
+                width, names = keys.shape[1], lines.name.view(np.int64)
+                yield from packer.add(np.repeat(names[new], width), keys.reshape(-1), np.repeat(parities(lines, new), width))
+                wordy = new[lines.last[new] - lines.first[new] >= _FEWEST_WORDS]
+                own, keys = word_keys(lines, wordy)
+                yield from packer.add(names[wordy][own], keys, word_parities(lines, wordy)[own])
                 if packer.size == 0:
                     seen.clear()
         yield packer.flush()
 
     def meet(rows: pa.Table) -> pa.Table:
-        names, keys, parity = unpack(rows)
-        by_run = keys & _U(3) == 0
-        long_pairs = run_pairs(names[by_run], keys[by_run], parity[by_run])
-        names, keys, parity = names[~by_run], keys[~by_run], parity[~by_run]
-        if not names.size:
-            return pa.table({"a": long_pairs[:, 0].copy(), "b": long_pairs[:, 1].copy()})
-        order = np.argsort(keys)
-        names, keys, parity = names[order], keys[order], parity[order]
-        group = keys >> _U(2)
-        at = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1])
-        end = np.append(at[1:], keys.size)
-        several = np.minimum.reduceat(names, at) != np.maximum.reduceat(names, at)
-        found = [long_pairs]
-        for i, j in zip(at[several].tolist(), end[several].tolist()):
-            own, role, bits_ = names[i:j], keys[i:j] & _U(3), parity[i:j]
-            _, once = np.unique(own * 4 + role.astype(np.int64), return_index=True)
-            own, role, bits_ = own[once], role[once], bits_[once]
-            index = np.flatnonzero(role == 3)
-            step = max(1, _COMPARED // own.size)
-            for k in range(0, index.size, step):
-                some = index[k : k + step]
-                near = np.bitwise_count(bits_[some, None] ^ bits_[None, :]) <= 6 * edits
-                x, y = np.nonzero(near & (own[some, None] != own[None, :]))
-                if x.size:
-                    found.append(np.stack([own[some[x]], own[y]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        pairs = near_pairs(*unpack(rows), edits)
         return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
     return texts.mapInArrow(pack, PACKED).groupBy("fragment").applyInArrow(meet, "a long, b long").distinct()
 
 
-def _line_texts(texts: DataFrame) -> DataFrame:
-    """``name`` and ``line`` of every line of the given texts."""
+def _line_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``name`` and ``first``, its row and number) with the ``line`` itself."""
+    asked = wanted.groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.number", "name")).alias("asked"))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(0)):
-                lines, raw = split_lines(piece), piece.data.tobytes().decode()
-                cut = [raw[a:b] for a, b in zip(lines.start.tolist(), lines.end.tolist())]
-                yield pa.RecordBatch.from_pydict({"name": pa.array(lines.name.view(np.int64)), "line": pa.array(cut, pa.string())})
+            for row, text, asked in zip(*(batch.column(c) for c in ("row", "text", "asked"))):
+                lines, asked = text.as_py().split("\n"), asked.as_py()
+                columns = [[a["name"] for a in asked], [lines[a["number"]] for a in asked], [row.as_py()] * len(asked), [a["number"] for a in asked]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int32()))], names=names)
 
-    return texts.mapInArrow(scan, "name long, line string")
+    names = ["name", "line", "row", "number"]
+    # Documents equal in all columns share a row key; one of them is enough.
+    picked = keyed.join(asked, "row").mapInArrow(pick, "name long, line string, row long, number int").dropDuplicates(["name"])
+    return picked.select("name", "line", F.struct("row", "number").alias("first"))
 
 
 def _dropped(pairs: DataFrame) -> DataFrame:
@@ -313,29 +358,29 @@ def _dropped(pairs: DataFrame) -> DataFrame:
     return last
 
 
-def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edits: int = 2) -> DataFrame:
-    """Lines that stand, up to a few characters, in an earlier place too: ``row`` and ``numbers``.
+def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edits: int = 2, shortest_copy: int = 1) -> DataFrame:
+    """Lines that stand, up to a few characters or words, in an earlier place too: ``row`` and ``numbers``.
 
-    Two lines are near within one edit for each 20 characters of the longer one, or ``edits`` if more.
+    Two lines of at least ``least`` characters are near within ``edits`` changed characters or, if
+    both have ten words or more, within one changed word and one more for each 20 words of the
+    longer one. Shorter lines, down to ``shortest_copy`` characters, count where they are equal;
+    lines without a word never do.
 
     ``row`` is the content key of the document (``corpus.row_key``), ``numbers`` its lines to drop,
-    from 0. Lines of under ``least`` characters never count. Documents come in the order of their
-    columns, so of equal or near lines the first stays, unless a still earlier one that stays is near it.
-    Documents equal in all columns are one here and keep the same lines. Null texts have no lines.
+    from 0. Documents come in the order of their keys, so of equal or near lines the first stays,
+    unless a still earlier one that stays is near it. Documents equal in all columns are one here
+    and keep the same lines. Null texts have no lines.
     """
     keyed = docs.select(row_key(docs).alias("row"), column(text_col).alias("text"))
-    lines = checkpoint(_line_table(keyed, least))
+    lines = checkpoint(_line_table(keyed, min(least, shortest_copy)))
     pairs = checkpoint(_candidate_pairs(keyed.select("text"), least, edits))
     firsts = lines.groupBy("name").agg(F.min(F.struct("row", "number")).alias("first"))
     wanted = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(firsts, "name"))
-    sources = checkpoint(wanted.select("first.row").distinct())
-    texts = _line_texts(keyed.join(sources, "row", "left_semi").select("text")).join(wanted, "name").dropDuplicates(["name"])
-    texts = checkpoint(texts)
+    texts = checkpoint(_line_texts(keyed, wanted))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())
-            near = [within_edits(a, b, max(edits, max(len(a), len(b)) // _SHARE)) for a, b in lines]
+            near = [near_lines(a, b, edits) for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in found], names=found).filter(pa.array(near, pa.bool_()))
 
     both = pairs.join(texts.toDF("a", "line_a", "first_a"), "a").join(texts.toDF("b", "line_b", "first_b"), "b")
@@ -350,12 +395,12 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edi
 
 
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edits: int = 2) -> DataFrame:
-    """The input with repeated lines cut from the texts (see ``repeated_lines``).
+    """The input with repeated lines of at least ``least`` characters cut from the texts (see ``repeated_lines``).
 
     A document that loses all its words this way goes too; others keep their row, null texts included.
     """
     key, numbers = unused_name(docs, "row_key"), unused_name(docs, "numbers")
-    found = docs.withColumn(key, row_key(docs)).join(repeated_lines(docs, text_col, least, edits).toDF(key, numbers), key, "left")
+    found = docs.withColumn(key, row_key(docs)).join(repeated_lines(docs, text_col, least, edits, least).toDF(key, numbers), key, "left")
     kept = F.filter(F.split(column(text_col), "\n"), lambda line, i: ~F.array_contains(column(numbers), i))
     cut = found.withColumn(text_col, F.when(column(numbers).isNull(), column(text_col)).otherwise(F.array_join(kept, "\n")))
     return cut.where(column(numbers).isNull() | column(text_col).rlike(r"[^\x20\x09-\x0D]")).select(*map(column, docs.columns))

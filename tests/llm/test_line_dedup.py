@@ -36,25 +36,53 @@ def test_edit_limit_equals_the_full_table():
             assert within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b, edits)
 
 
+def near(a, b):
+    """The rule by full tables: two characters, or a word and one more for each 20 words."""
+
+    def within(x, y, limit):
+        return abs(len(x) - len(y)) <= limit and distance(x, y) <= limit
+
+    x, y = a.split(), b.split()
+    return (min(len(x), len(y)) >= 10 and within(x, y, 1 + max(len(x), len(y)) // 20)) or within(a, b, 2)
+
+
 def made_up_documents(seed):
     rng = random.Random(seed)
-    pool = ["".join(rng.choice("ab é") for _ in range(rng.choice((19, 20, 21, 22, 40, 200)))) for _ in range(25)]
+    pool = ["".join(rng.choice("ab é") for _ in range(rng.choice((3, 19, 20, 21, 22, 40, 200)))) for _ in range(25)]
     return ["\n".join(changed(rng, rng.choice(pool), rng.choice((0, 0, 1, 2, 3, 4, 9, 12))) for _ in range(rng.randrange(7))) for _ in range(40)]
 
 
-def test_matches_comparing_all_lines(spark):
-    texts = [*made_up_documents(1), *made_up_documents(2), None, "", "\n\n"]
+def made_up_word_lines(seed):
+    """Lines of 8 to 230 words with about as many words changed, added or lost as their limit."""
+    rng = random.Random(seed)
+    pool = [[rng.choice(("or", "if", "no", "été", "tree", "of")) + str(rng.randrange(9)) for _ in range(n)] for n in (8, 10, 11, 19, 20, 22, 39, 41, 62, 119, 158, 163, 230)]
+    out = []
+    for words in pool:
+        for _ in range(7):
+            words = list(words)
+            for _ in range(rng.randrange(3 + len(words) // 18)):
+                at = rng.randrange(len(words))
+                words[at : at + rng.randrange(2)] = [["new"], [], ["two", "more"]][rng.randrange(3)]
+            out.append(" ".join(words))
+    rng.shuffle(out)
+    return ["\n".join(out[i : i + 3]) for i in range(0, len(out), 3)]
+
+
+@pytest.mark.parametrize("crowd", [1, 64])
+def test_matches_comparing_all_lines(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "_CROWD", crowd)
+    texts = [*made_up_documents(1), *made_up_documents(2), *made_up_word_lines(3), None, "", "\n\n"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     keys = {r.doc_id: r.row for r in docs.select("doc_id", row_key(docs).alias("row")).collect()}
-    lines = sorted((keys[i], n, line) for i, t in enumerate(texts) if t for n, line in enumerate(t.split("\n")) if len(line) >= 20)
+    lines = sorted((keys[i], n, line) for i, t in enumerate(texts) if t for n, line in enumerate(t.split("\n")) if line.strip())
     firsts = {}
     for row, n, line in lines:
         firsts.setdefault(line, (row, n))
     stay = []
-    for line in sorted(firsts, key=firsts.get):
-        if all(distance(line, other) > max(2, max(len(line), len(other)) // 20) for other in stay):
+    for line in sorted((line for line in firsts if len(line) >= 20), key=firsts.get):
+        if not any(near(line, other) for other in stay):
             stay.append(line)
-    late = firsts.keys() - set(stay)
+    late = {line for line in firsts if len(line) >= 20} - set(stay)
     expected = {}
     for row, n, line in lines:
         if line in late or firsts[line] != (row, n):
