@@ -7,12 +7,17 @@ holds one segment unchanged, close to its old place. Lines send hashes of their
 of the places where a line of a near length could have one; equal hashes make candidates. A parity
 of the line's character runs or words, which each change alters by few bits, thins them where they
 meet. A banded bit-parallel edit distance decides.
+
+Lines come in the order of their hashes, and one is dropped for an earlier near one that stays.
+In a large family of near lines, pairs would grow with its square. So each line is first compared
+with its earliest candidate only; if that one has no earlier candidate itself, it stays, and what
+is near it goes. All pairs are formed between the lines that are left.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +34,8 @@ _U = np.uint64
 _BASE = 0xA24BAED4963EE407
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST_PAIRS = 1 << 14
+# Families are thinned again while more than one line in so many goes.
+_FEW_GONE = 8
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Lines of fewer words are compared by characters only.
 _FEWEST_WORDS = 10
@@ -189,15 +196,15 @@ def _split_crowds(group: np.ndarray, size: np.ndarray, words: np.ndarray, sketch
     return np.concatenate(rows), np.concatenate(groups)
 
 
-def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> np.ndarray:
-    """Pairs of names that share a segment and whose parities leave room for their limit."""
+def _meetings(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Names that share a segment and whose parities leave room for their limit: the lower and the higher ones."""
     order = np.argsort(keys)
     group = keys[order] >> _U(2)
     same = group[1:] == group[:-1]
     order = order[np.append(same, False) | np.append(False, same)] if order.size else order
     order = order[np.lexsort((names[order], keys[order] >> _U(2)))]
     if not order.size:
-        return np.zeros((0, 2), np.int64)
+        return
     names, keys, sketch = names[order], keys[order], sketch[order]
     group = keys >> _U(2)
     at = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (names[1:] != names[:-1])))
@@ -208,7 +215,7 @@ def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: i
     rows, group = _split_crowds(group, np.repeat(size, size), words, sketch)
     order = np.argsort(group, kind="stable")
     rows, group = rows[order], group[order]
-    found, i, step = [np.zeros((0, 2), np.int64)], np.arange(rows.size), 1
+    i, step = np.arange(rows.size), 1
     while i.size:
         i = i[i + step < rows.size]
         i = i[group[i] == group[i + step]]
@@ -220,11 +227,30 @@ def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: i
         near |= np.maximum(x, y) == _MOST_WORDS
         near = np.where(words[a], near, np.bitwise_count(apart) <= 6 * edits)
         near &= (role[a] | role[b]) & _U(_OWN) != 0
-        found.append(np.sort(np.stack([names[a[near]], names[b[near]]], axis=1), axis=1))
+        a, b = names[a[near]], names[b[near]]
+        yield np.minimum(a, b), np.maximum(a, b)
         step += 1
-    pairs = np.concatenate(found)
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    return pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)]]
+
+
+def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of candidates, each once."""
+    none = np.zeros(0, np.int64)
+    low, high = (np.concatenate(x) for x in zip((none, none), *_meetings(names, keys, sketch, edits)))
+    order = np.lexsort((high, low))
+    low, high = low[order], high[order]
+    new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: low.size]
+    return low[new], high[new]
+
+
+def earliest_mates(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each name with a candidate the lowest one, or the name itself if that is lower."""
+    every = np.unique(names)
+    mate, met = every.copy(), np.zeros(every.size, bool)
+    for low, high in _meetings(names, keys, sketch, edits):
+        at = np.searchsorted(every, high)
+        np.minimum.at(mate, at, low)
+        met[at] = met[np.searchsorted(every, low)] = True
+    return mate[met], every[met]
 
 
 def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
@@ -282,8 +308,8 @@ def _line_table(keyed: DataFrame, least: int) -> DataFrame:
     return keyed.mapInArrow(scan, "row long, number int, name long")
 
 
-def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
-    """Hashes (a, b) of different lines that may be near."""
+def _candidates(texts: DataFrame, least: int, edits: int, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Names ``early`` and ``late`` of lines that may be near, as ``choose`` finds them in each range of keys."""
     # Few ranges, since a line's hash and parity travel to each range that gets a key of it.
     bits = fragment_bits(texts.sparkSession, 4, text_bytes(texts))
 
@@ -306,40 +332,71 @@ def _candidate_pairs(texts: DataFrame, least: int, edits: int) -> DataFrame:
         yield packer.flush()
 
     def meet(rows: pa.Table) -> pa.Table:
-        pairs = near_pairs(*unpack(rows), edits)
-        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+        early, late = choose(*unpack(rows), edits)
+        return pa.table({"early": early, "late": late})
 
-    return texts.mapInArrow(pack, PACKED).groupBy("fragment").applyInArrow(meet, "a long, b long").distinct()
+    return texts.mapInArrow(pack, PACKED).groupBy("fragment").applyInArrow(meet, "early long, late long")
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """The pairs whose lines are near."""
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [near_lines(a, b, edits) for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())]
+            yield batch.select(["early", "late"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.join(lines.toDF("early", "line_a"), "early").join(lines.toDF("late", "line_b"), "late")
+    return both.select("early", "late", "line_a", "line_b").mapInArrow(decide, "early long, late long")
+
+
+def _near_earlier(texts: DataFrame, lines_of: Callable[[DataFrame], DataFrame], least: int, edits: int) -> DataFrame:
+    """``name`` of the lines that are near an earlier one that stays; ``lines_of`` gives the lines of names."""
+    lines, dropped = None, []
+    while True:
+        mates = checkpoint(_candidates(texts, least, edits, earliest_mates).groupBy("late").agg(F.min("early").alias("early")))
+        if lines is None:
+            lines = checkpoint(lines_of(mates.select(F.col("late").alias("name"))))
+        first = mates.where("early = late").select("early")
+        hooked = mates.where("early < late").join(first, "early", "left_semi")
+        gone, n_gone = checkpoint_counting(_verified(hooked, lines, edits).select(F.col("late").alias("name")), F.lit(True))
+        dropped.append(gone)
+        lines, n_left = checkpoint_counting(lines.join(gone, "name", "left_anti"), F.lit(True))
+        texts = lines.select(F.col("line").alias("text"))
+        if n_gone * _FEW_GONE <= n_left:
+            break
+    found = _dropped(_verified(_candidates(texts, least, edits, near_pairs).distinct(), lines, edits))
+    for gone in dropped:
+        found = found.union(gone)
+    return found
 
 
 def _line_texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (``name`` and ``first``, its row and number) with the ``line`` itself."""
+    """``name`` and ``line`` of the wanted names, whose ``first`` is a row and number where they stand."""
     asked = wanted.groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.number", "name")).alias("asked"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, asked in zip(*(batch.column(c) for c in ("row", "text", "asked"))):
+            for text, asked in zip(batch.column("text"), batch.column("asked")):
                 lines, asked = text.as_py().split("\n"), asked.as_py()
-                columns = [[a["name"] for a in asked], [lines[a["number"]] for a in asked], [row.as_py()] * len(asked), [a["number"] for a in asked]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int32()))], names=names)
+                columns = [pa.array([a["name"] for a in asked], pa.int64()), pa.array([lines[a["number"]] for a in asked], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["name", "line"])
 
-    names = ["name", "line", "row", "number"]
     # Documents equal in all columns share a row key; one of them is enough.
-    picked = keyed.join(asked, "row").mapInArrow(pick, "name long, line string, row long, number int").dropDuplicates(["name"])
-    return picked.select("name", "line", F.struct("row", "number").alias("first"))
+    return keyed.join(asked, "row").mapInArrow(pick, "name long, line string").dropDuplicates(["name"])
 
 
 def _dropped(pairs: DataFrame) -> DataFrame:
-    """``name`` of lines to drop, from pairs of near lines (early, late, and the late one's place).
+    """``name`` of lines to drop, from pairs of near lines (early, late).
 
     A line goes only for an earlier one that stays. Lines without an undecided earlier one stay, and
     what is near them goes, until few pairs are left; those are settled in order by one task.
     """
 
     def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("row", "number", "late", "early")))]
+        rest = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("late", "early")))]
         gone: set[int] = set()
-        for _, _, late, early in sorted(rest):
+        for late, early in sorted(rest):
             if early not in gone:
                 gone.add(late)
         yield pa.RecordBatch.from_pydict({"name": pa.array(gone, pa.int64())})
@@ -367,28 +424,14 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", least: int = 20, edi
     lines without a word never do.
 
     ``row`` is the content key of the document (``corpus.row_key``), ``numbers`` its lines to drop,
-    from 0. Documents come in the order of their keys, so of equal or near lines the first stays,
-    unless a still earlier one that stays is near it. Documents equal in all columns are one here
+    from 0. Of equal lines the one in the document with the lowest key stays. Of near lines the one
+    with the lowest hash stays, unless a still lower one that stays is near it. Documents equal in all columns are one here
     and keep the same lines. Null texts have no lines.
     """
     keyed = docs.select(row_key(docs).alias("row"), column(text_col).alias("text"))
     lines = checkpoint(_line_table(keyed, min(least, shortest_copy)))
-    pairs = checkpoint(_candidate_pairs(keyed.select("text"), least, edits))
     firsts = lines.groupBy("name").agg(F.min(F.struct("row", "number")).alias("first"))
-    wanted = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(firsts, "name"))
-    texts = checkpoint(_line_texts(keyed, wanted))
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [near_lines(a, b, edits) for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in found], names=found).filter(pa.array(near, pa.bool_()))
-
-    both = pairs.join(texts.toDF("a", "line_a", "first_a"), "a").join(texts.toDF("b", "line_b", "first_b"), "b")
-    found = ["early", "late", "row", "number"]
-    ordered = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("a").alias("early"), F.col("b").alias("late"), "first_b.*"))
-    ordered = ordered.otherwise(F.struct(F.col("b").alias("early"), F.col("a").alias("late"), "first_a.*"))
-    near = both.select("line_a", "line_b", ordered.alias("pair")).select("line_a", "line_b", "pair.*")
-    late = _dropped(near.mapInArrow(decide, "early long, late long, row long, number int")).withColumn("late", F.lit(True))
+    late = _near_earlier(keyed.select("text"), lambda names: _line_texts(keyed, names.join(firsts, "name")), least, edits).withColumn("late", F.lit(True))
     stays = firsts.join(late, "name", "left")
     again = lines.join(stays, "name").where("late or first != struct(row, number)")
     return again.groupBy("row").agg(F.sort_array(F.collect_set("number")).alias("numbers"))

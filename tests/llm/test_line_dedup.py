@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loadwarden.llm import line_dedup
 from loadwarden.llm.corpus import row_key
-from loadwarden.llm.line_dedup import drop_repeated_lines, repeated_lines, within_edits
+from loadwarden.llm.line_dedup import drop_repeated_lines, repeated_lines, split_lines, within_edits
+from loadwarden.llm.wordhash import pieces
 
 
 def distance(a, b):
@@ -46,6 +48,10 @@ def near(a, b):
     return (min(len(x), len(y)) >= 10 and within(x, y, 1 + max(len(x), len(y)) // 20)) or within(a, b, 2)
 
 
+def line_hash(line):
+    return int(split_lines(next(pieces(pa.array([line]))))[0].name.view("int64")[0])
+
+
 def made_up_documents(seed):
     rng = random.Random(seed)
     pool = ["".join(rng.choice("ab é") for _ in range(rng.choice((3, 19, 20, 21, 22, 40, 200)))) for _ in range(25)]
@@ -79,7 +85,7 @@ def test_matches_comparing_all_lines(spark, monkeypatch, crowd):
     for row, n, line in lines:
         firsts.setdefault(line, (row, n))
     stay = []
-    for line in sorted((line for line in firsts if len(line) >= 20), key=firsts.get):
+    for line in sorted((line for line in firsts if len(line) >= 20), key=line_hash):
         if not any(near(line, other) for other in stay):
             stay.append(line)
     late = {line for line in firsts if len(line) >= 20} - set(stay)
@@ -96,13 +102,25 @@ def test_a_long_line_with_another_name_is_near(spark):
     assert [r.numbers for r in repeated_lines(docs).collect()] == [[0]]
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_family(spark, monkeypatch):
+    words = [f"word{i}" for i in range(45)]
+    family = [" ".join([*words[: i % 45], f"other{i}", *words[i % 45 + 1 :]]) for i in range(400)]
+    docs = spark.createDataFrame([(line,) for line in family], "text string")
+    formed, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: formed.append(pairs.count()) or verified(pairs, *rest))
+    assert repeated_lines(docs).count() == 399 and sum(formed) < 400
+
+
 @pytest.mark.parametrize("at_once", [0, 1 << 14])
 def test_each_dropped_line_is_near_a_kept_one(spark, monkeypatch, at_once):
     monkeypatch.setattr(line_dedup, "_LAST_PAIRS", at_once)
     # Each line is near its neighbours only.
     family = ["a numbered line " + "x" * (2 * i) + "." * (24 - 2 * i) for i in range(12)]
     docs = spark.createDataFrame([("\n".join(family),)], "text string")
-    assert repeated_lines(docs).first().numbers == [1, 3, 5, 7, 9, 11]
+    stay, gone = [], []
+    for n in sorted(range(12), key=lambda n: line_hash(family[n])):
+        (gone if any(near(family[n], family[m]) for m in stay) else stay).append(n)
+    assert repeated_lines(docs).first().numbers == sorted(gone)
 
 
 def test_cut_texts_keep_one_copy(spark):
