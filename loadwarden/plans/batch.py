@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -54,17 +55,13 @@ def purge_settings(row: Row) -> tuple[str, str, str] | None:
     return None if found == (None, None, None) else found
 
 
-def setting_fault(spark: SparkSession, row: Row, target_schema: T.StructType | None) -> str | None:
-    """Why a plan row cannot be loaded as configured, or None.
+def purge_fault(purge: tuple[str | None, str | None, str | None], target_schema: T.StructType | None) -> str | None:
+    """Why a purge cannot work as configured, or None.
 
-    A purge needs all three settings, a known operator, a column of the target, and a value
-    that compares with it. A refresh replaces every row, so its purge settings are not used.
+    It needs all three settings, a known operator, a column of the target, and a value that
+    compares with it.
     """
-    if row.load_method not in ("REF", "APD"):
-        return f"unknown load method {row.load_method}"
-    purge = purge_settings(row)
-    if row.load_method == "REF" or purge is None:
-        return None
+    spark = SparkSession.active()
     if None in purge:
         return "purge settings are incomplete"
     if target_schema is None:
@@ -121,9 +118,14 @@ def load_all(
         for out in outcomes:
             out.status, out.message = "blocked", f"{n_bad} invalid sources"
         return spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
+    # Many targets share their purge settings and columns; each kind is tried once.
+    tried = cache(purge_fault)
     for r, out in zip(plan, outcomes):
-        name = f"{r.target_own}.{r.target_obj}".lower()
-        fault = setting_fault(spark, r, store.read(name).schema if store.exists(name) else new_target_schema)
+        name, purge, fault = f"{r.target_own}.{r.target_obj}".lower(), purge_settings(r), None
+        if r.load_method not in ("REF", "APD"):
+            fault = f"unknown load method {r.load_method}"
+        elif r.load_method == "APD" and purge is not None:  # a refresh replaces every row and purges nothing
+            fault = tried(purge, store.read(name).schema if store.exists(name) else new_target_schema)
         if fault:
             out.status, out.message = "rejected", fault
             logger.error(-20012, f"configuration of {r.target_own}.{r.target_obj} rejected: {fault}", "")

@@ -119,13 +119,14 @@ def run_load(
     started = _dt.datetime.now()
     t0 = time.perf_counter()
     try:
-        if new_target_schema is not None and not store.exists(name):
+        created = new_target_schema is not None and not store.exists(name)
+        if created:
             target = store.spark.createDataFrame([], new_target_schema)
         else:
             target = store.read(name)
         src, src_obs = _counted(ops.conform(source, target.schema))
         if method == "REF":
-            old_rows = target.count()
+            old_rows = 0 if created else target.count()
             store.replace(name, src)
             inserted, deleted = _count(src_obs), old_rows
         elif method == "APD" and purge is None:
