@@ -4,17 +4,21 @@ Every ingest step is a set operation against what the tables already hold, so ru
 it again on the same files, or replaying a batch after a restart, adds nothing twice:
 
 * the error log and the metric store keep distinct accepted rows; a batch appends only
-  rows not yet stored (a null-safe anti-join on every column);
+  rows not yet stored;
 * the run log also rejects key conflicts: accepted rows that share
   ``(load_inst, load_owner, load_object)`` but differ elsewhere are all rejected, even
   when the conflicting row arrives later. A landing table of every distinct raw row
   seen so far lets a batch re-decide just the keys it touches.
 
 Rejected rows go to a quarantine table with the reasons.
+
+All tables are partitioned by the day of their rows and keep a fingerprint of each row. A batch is
+compared with the fingerprints of its own days only, however long the history is.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,45 +55,75 @@ def not_stored(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
     return batch.join(stored, null_safe_match(batch, stored, columns), "left_anti")
 
 
-def _read_or_empty(store: TableStore, name: str, schema) -> DataFrame:
-    return store.read(name, schema)
+DAY, FINGERPRINT = "stored_day", "row_fingerprint"
+STORED_ROW = T.StructType([T.StructField(FINGERPRINT, T.BinaryType()), T.StructField(DAY, T.DateType())])
+
+
+def fingerprint(rows: DataFrame) -> Column:
+    """SHA-256 of all columns of a row: equal for rows that ``distinct`` takes as equal."""
+    parts = []
+    for field in rows.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)  # makes -0.0 equal to 0.0
+        text = value.cast("string")
+        # The length keeps neighbouring columns apart, and NULL apart from any text.
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def as_stored(rows: DataFrame, time: str) -> DataFrame:
+    """Rows with their fingerprint and the day of their ``time``, as the tables keep them."""
+    return rows.select("*", fingerprint(rows).alias(FINGERPRINT), F.to_date(time).alias(DAY))
+
+
+def days_of(rows: DataFrame, time: str) -> list[_dt.date | None]:
+    """The days that a batch has rows of; one value for each day reaches the driver."""
+    return [r[0] for r in rows.select(F.to_date(time)).distinct().collect()]
+
+
+def on_days(stored: DataFrame, days: Sequence[_dt.date | None]) -> DataFrame:
+    """Stored rows of the given days; only the folders of these days are read."""
+    found = F.col(DAY).isin([d for d in days if d is not None])
+    return stored.where(found | F.col(DAY).isNull() if None in days else found)
 
 
-def _append_new(store: TableStore, name: str, rows: DataFrame, schema) -> None:
-    cols = list(rows.columns)
-    fresh = rows
+def _append_new(store: TableStore, name: str, rows: DataFrame, time: str, days: Sequence[_dt.date | None]) -> None:
+    """Append the rows of a batch of ``days`` that the table does not hold yet."""
+    fresh = as_stored(rows, time)
     if store.exists(name):
-        fresh = not_stored(rows, _read_or_empty(store, name, schema), cols)
-    store.append(name, fresh)
+        fresh = fresh.join(on_days(store.read(name, STORED_ROW), days), FINGERPRINT, "left_anti")
+    store.append(name, fresh, DAY)
 
 
 def ingest_distinct(
-    store: TableStore, table: str, batch: DataFrame, schema, required: Sequence[str] = (),
-    quarantine: str | None = None,
+    store: TableStore, table: str, batch: DataFrame, schema: T.StructType, time: str,
+    required: Sequence[str] = (), quarantine: str | None = None,
 ) -> None:
     """Append the batch's distinct rows that are not stored yet; rows with a NULL in a
-    ``required`` column go to ``quarantine`` (once each) instead."""
-    cols = [f.name for f in schema.fields]
-    rows = batch.select(*cols)
+    ``required`` column go to ``quarantine`` (once each) instead. ``time`` names the column
+    that tells a row's day."""
+    rows = batch.select(*schema.fieldNames())
+    days = days_of(rows, time)
     ok = F.lit(True)
     for c in required:
         ok = ok & F.col(c).isNotNull()
     accepted = rows.where(ok).distinct()
-    _append_new(store, table, accepted, schema)
+    _append_new(store, table, accepted, time, days)
     if quarantine and required:
         missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in required])
         rejected = rows.where(~ok).distinct().withColumn("reasons", missing)
-        _append_new(store, quarantine, rejected, with_reasons(schema))
+        _append_new(store, quarantine, rejected, time, days)
 
 
 def ingest_error_rows(store: TableStore, batch: DataFrame, table: str = "run_errors") -> None:
     """Error-log rows without time, author or code are quarantined; the rest stored once."""
-    ingest_distinct(store, table, batch, RUN_ERRORS, ("created_on", "created_by", "code"), f"{table}_quarantine")
+    ingest_distinct(store, table, batch, RUN_ERRORS, "created_on", ("created_on", "created_by", "code"), f"{table}_quarantine")
 
 
 def ingest_metric_rows(store: TableStore, batch: DataFrame, table: str = "metric_samples") -> None:
     """Hourly metric summaries stored once each, as they are."""
-    ingest_distinct(store, table, batch, METRIC_SAMPLES)
+    ingest_distinct(store, table, batch, METRIC_SAMPLES, "begin_time")
 
 
 def _rule_tags() -> Column:
@@ -106,18 +140,22 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
     The batch joins the landing table last. After a stop at any step its rows are new again,
     and running it once more leaves what an undisturbed run would have.
     """
-    raw_cols = [f.name for f in LOAD_RUNS.fields]
+    raw_cols, time = LOAD_RUNS.fieldNames(), RUN_KEY[0]
     landing, quarantine = f"{table}_landing", f"{table}_quarantine"
-    seen = _read_or_empty(store, landing, LOAD_RUNS) if store.exists(landing) else None
-    new = batch.select(*raw_cols).distinct()
-    if seen is not None:
-        new = not_stored(new, seen, raw_cols)
-    new = checkpoint(new)
-    landed = new if seen is None else seen.unionByName(new)
-
-    tagged_new = new.withColumn("_rules", _rule_tags())
+    rows = batch.select(*raw_cols)
+    days = days_of(rows, time)
+    new = as_stored(rows.distinct(), time)
+    if store.exists(landing):
+        new = new.join(on_days(store.read(landing, STORED_ROW), days), FINGERPRINT, "left_anti")
+    new = checkpoint(new.select(*raw_cols, FINGERPRINT, DAY))
+    # Rows of one key have one time, so those it could conflict with are of the same day.
+    landed = new.select(*raw_cols)
+    if store.exists(landing):
+        landed = on_days(store.read(landing, T.StructType([*LOAD_RUNS.fields, STORED_ROW[DAY]])), days).select(*raw_cols).unionByName(landed)
+
+    tagged_new = new.select(*raw_cols).withColumn("_rules", _rule_tags())
     broken = tagged_new.where(F.size("_rules") > 0).select(*raw_cols, F.array_join("_rules", ",").alias("reasons"))
-    _append_new(store, quarantine, broken, with_reasons(LOAD_RUNS))
+    _append_new(store, quarantine, broken, time, days)
 
     touched = tagged_new.where(F.size("_rules") == 0).select(*RUN_KEY).distinct()
     candidates = (
@@ -129,18 +167,17 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
     per_key = candidates.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("_n"))
     decided = candidates.join(per_key, list(RUN_KEY))
     accepted = decided.where(F.col("_n") == 1).select(
-        *RUN_LOG_COLUMNS, interval_seconds("elapsed_time").cast("decimal(18,6)").alias("elapsed_sec")
+        *RUN_LOG_COLUMNS, interval_seconds("elapsed_time").cast("decimal(18,6)").alias("elapsed_sec"), F.to_date(time).alias(DAY)
     )
     conflicts = decided.where(F.col("_n") > 1).select(*raw_cols, F.lit("key_conflict").alias("reasons"))
-    _append_new(store, quarantine, conflicts, with_reasons(LOAD_RUNS))
+    _append_new(store, quarantine, conflicts, time, days)
 
     if not store.exists(table):
-        store.replace(table, accepted)
+        store.replace(table, accepted, DAY)
     else:
-        current = store.read(table, RUN_LOG_TABLE)
-        displaced = current.join(touched, list(RUN_KEY), "left_semi")
-        if displaced.isEmpty():
-            store.append(table, accepted)
+        current = store.read(table, T.StructType([*RUN_LOG_TABLE.fields, STORED_ROW[DAY]]))
+        if on_days(current, days).join(touched, list(RUN_KEY), "left_semi").isEmpty():
+            store.append(table, accepted, DAY)
         else:
-            store.replace(table, current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted))
-    store.append(landing, new)
+            store.replace(table, current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted), DAY)
+    store.append(landing, new, DAY)

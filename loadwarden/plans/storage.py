@@ -1,11 +1,12 @@
 """Tables the jobs write: versioned Parquet folders with atomic publication.
 
-A table is a folder of committed versions named ``<sequence>-<kind>-<id>``. A ``base``
+A table is a folder of committed versions named ``table_version=<sequence>-<kind>-<id>``. A ``base``
 version holds the whole table; a ``delta`` version holds rows appended after the base
 before it. Spark writes ``_SUCCESS`` into a version folder only when the write job
 commits, and readers use committed versions only, so they see either the old or the
 new contents, never a mix; a failed write leaves the table as it was. One writer per
-table is assumed. Nothing here deletes files.
+table is assumed. Nothing here deletes files. Versions can be partitioned by a column,
+all of a table's by the same one; filters on it then choose the folders that are read.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from loadwarden.session import work_dir
 
 _LAST_SEQ = 0
+# Versions are partitions to Spark, so that any number of partitioned ones reads as one table.
+_VERSION = "table_version"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,33 +67,41 @@ class TableStore:
         return bool(self._committed(name))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table's rows, with the columns of ``schema`` if one is given. A partitioned table may
+        have versions without rows or files, so it needs one."""
         live = [f"{self.path(name)}/{v}" for v in self._live(name)]
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.path(name))
         if schema is not None:
             reader = reader.schema(schema)
         if not live:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version")
             return self.spark.createDataFrame([], schema)
-        return reader.parquet(*live)
+        rows = reader.parquet(*live)
+        return rows.drop(_VERSION) if schema is None else rows.select(*[f"`{c}`" for c in schema.fieldNames()])
 
     def _new_version(self, name: str, kind: str) -> str:
         global _LAST_SEQ
         # Versions sort by this sequence: wall-clock microseconds, kept strictly increasing.
         _LAST_SEQ = max(time.time_ns() // 1000, _LAST_SEQ + 1)
-        return f"{self.path(name)}/{_LAST_SEQ:020d}-{kind}-{uuid.uuid4().hex[:12]}"
+        return f"{self.path(name)}/{_VERSION}={_LAST_SEQ:020d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, name: str, kind: str, df: DataFrame, by: str | None) -> str:
+        target = self._new_version(name, kind)
+        if by is None:
+            df.write.mode("errorifexists").parquet(target)
+        else:
+            # Rows of a value meet before the write, in several tasks if they are many.
+            df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(target)
+        return target
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, by: str | None = None) -> str:
         """Publish ``df`` as the table's whole new contents; returns the version folder."""
-        target = self._new_version(name, "base")
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        return self._write(name, "base", df, by)
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, by: str | None = None) -> str:
         """Add ``df``'s rows to the table without rewriting what is there."""
-        target = self._new_version(name, "delta")
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        return self._write(name, "delta", df, by)
 
 
 def job_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadwarden.jobs import ingest as jobs
 from loadwarden.jobs.monitoring import LOAD_STATS_SQL
-from loadwarden.plans.ingest import ingest_run_rows
+from loadwarden.plans.ingest import STORED_ROW, fingerprint, ingest_distinct, ingest_run_rows, on_days
 from loadwarden.plans.storage import TableStore
+from loadwarden.schemas import RUN_ERRORS
 from loadwarden.session import as_of
 from loadwarden.sources.streams import stream_table
 from loadwarden.sources.tables import read_table
@@ -64,11 +68,11 @@ class StoppingStore(TableStore):
             raise Stopped
         return version
 
-    def append(self, name, df):
-        return self._count(super().append(name, df))
+    def append(self, name, df, by=None):
+        return self._count(super().append(name, df, by))
 
-    def replace(self, name, df):
-        return self._count(super().replace(name, df))
+    def replace(self, name, df, by=None):
+        return self._count(super().replace(name, df, by))
 
 
 @pytest.mark.parametrize("steps", [1, 2, 3, 4])
@@ -85,6 +89,30 @@ def test_run_log_ingest_survives_a_stop(spark, fresh_work, steps):
         assert b.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def test_a_batch_reads_only_its_own_days(spark, fresh_work):
+    """Four days are stored, one of them with a NULL time; a batch of one day reads one day's folder."""
+    store = TableStore(spark, os.path.join(fresh_work, "days"))
+    errors = read_table(spark, sf_dir("sf0.001"), "run_errors").where("created_on IS NOT NULL").limit(1)
+    days = ["2026-01-01", "2026-01-02", "2026-01-03"]
+    history = functools.reduce(lambda a, b: a.union(b), [errors.withColumn("created_on", F.lit(f"{d} 12:00:00.000001").cast("timestamp_ntz")) for d in days])
+    undated = errors.withColumn("created_on", F.lit(None).cast("timestamp_ntz"))
+    ingest_distinct(store, "errors", history.union(undated), RUN_ERRORS, "created_on")
+    stored = on_days(store.read("errors", STORED_ROW), [dt.date(2026, 1, 2)])
+    assert [p.split("stored_day=")[1].split("/")[0] for p in stored.inputFiles()] and stored.count() == 1
+    plan = stored._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(stored_day" in plan and "ReadSchema: struct<row_fingerprint:binary>" in plan
+    # One microsecond later is another row; the same row again is not, with or without a time.
+    later = history.withColumn("created_on", F.col("created_on") + F.expr("INTERVAL 1 MICROSECOND")).limit(1)
+    ingest_distinct(store, "errors", history.union(undated).union(later), RUN_ERRORS, "created_on")
+    assert store.read("errors", RUN_ERRORS).count() == 5
+
+
+def test_fingerprints_agree_with_distinct(spark):
+    rows = [(None, "a", 0.0), ("", "a", 0.0), ("a", "", 0.0), ("a", None, -0.0), ("a", None, 0.0), ("1:a", "-", float("nan")), ("1", ":a-", float("nan"))]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert df.select(fingerprint(df)).distinct().count() == df.distinct().count() == 6
+
+
 def test_run_log_stream_restart(spark, fresh_work):
     """Files arrive in two waves with a stop in between; the end state equals the batch job."""
     base = tempfile.mkdtemp(prefix="arrivals-")
