@@ -10,6 +10,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadwarden.operators.loads import normalise_config
 from loadwarden.operators.monitoring import ntz
@@ -89,23 +90,49 @@ def merge_config(
 
 COPY_TABLE = "config_copies"
 COPY_LOG = "config_copy_changes"
+COPIES_LOGGED = "config_copies_logged"
+LOGGED = T.StructType([CONFIG_SNAPSHOTS["snap_ts"]])
 
 
 def apply_config_copies(store: TableStore, copies: DataFrame) -> None:
-    """Take in rows of configuration copies, tagged by ``snap_ts``, and bring their log up to date.
+    """Take in rows of configuration copies, tagged by ``snap_ts``, and log the changes of complete ones.
 
-    A copy may arrive in several parts and more than once: its rows are added to those
-    stored, and the changes from the copy before it onward are worked out anew. Until
-    its last part is there, the log shows the missing rows as deleted.
+    A copy may arrive in several parts and more than once. It counts as complete once a later
+    copy has begun; :func:`log_complete_copies` closes the last one.
     """
     rows = copies.select(*CONFIG_SNAPSHOTS.fieldNames()).distinct()
     first = rows.agg(F.min("snap_ts")).first()[0]
-    if first is None:
-        return
-    append_new(store, COPY_TABLE, rows)
+    if first is not None:
+        append_new(store, COPY_TABLE, rows)
+        log_complete_copies(store, first, all_complete=False)
+
+
+def log_complete_copies(store: TableStore, first: _dt.datetime | None = None, all_complete: bool = True) -> None:
+    """Append the changes that complete copies bring and that are not in the log yet.
+
+    If rows have arrived for a copy from ``first`` on that was already logged, the log is written
+    anew from there. A repeat after a stop adds nothing twice.
+    """
     held = store.read(COPY_TABLE, CONFIG_SNAPSHOTS)
-    before = held.where(F.col("snap_ts") < ntz(first)).agg(F.max("snap_ts")).first()[0]
-    since = held.where(F.col("snap_ts") >= ntz(before or first))
+    newest = held.agg(F.max("snap_ts")).first()[0]
+    if newest is None:
+        return
+    complete = held if all_complete else held.where(F.col("snap_ts") < ntz(newest))
+    last = complete.agg(F.max("snap_ts")).first()[0]
+    logged = store.read(COPIES_LOGGED, LOGGED).agg(F.max("snap_ts")).first()[0]
+    late = logged is not None and first is not None and first <= logged
+    if last is None or (last == logged and not late):
+        return
+    if late:
+        before = complete.where(F.col("snap_ts") < ntz(first)).agg(F.max("snap_ts")).first()[0]
+    else:
+        before = logged
+    since = complete if before is None else complete.where(F.col("snap_ts") >= ntz(before))
     changes = change_log(since.withColumnRenamed("snap_ts", "version_ts"))
-    earlier = store.read(COPY_LOG, CONFIG_CHANGES).where(F.col("modified_on") < ntz(first))
-    store.replace(COPY_LOG, earlier.unionByName(changes))
+    log = store.read(COPY_LOG, CONFIG_CHANGES)
+    if late:
+        store.replace(COPY_LOG, log.where(F.col("modified_on") < ntz(first)).unionByName(changes))
+    else:
+        added = log if before is None else log.where(F.col("modified_on") > ntz(before))
+        store.append(COPY_LOG, not_stored(changes, added, changes.columns))
+    store.replace(COPIES_LOGGED, complete.sparkSession.createDataFrame([(last,)], LOGGED))

@@ -76,7 +76,7 @@ def test_rules_null_check_passes(spark):
 def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
     """Config rows and catalog below are made up for the test."""
     from loadwarden.plans import config_audit
-    from loadwarden.plans.storage import job_store
+    from loadwarden.plans.storage import TableStore
     from loadwarden.schemas import CATALOG_OBJECTS
 
     store = TableStore(spark)
@@ -114,7 +114,7 @@ def test_config_merge_keeps_rejected_keys_and_audits_changes(spark, fresh_work):
 def test_copy_in_parts_gives_the_log_of_the_whole_copy(spark, fresh_work):
     """Config rows below are made up for the test."""
     from loadwarden.plans import config_audit
-    from loadwarden.plans.storage import job_store
+    from loadwarden.plans.storage import TableStore
     from loadwarden.schemas import CONFIG_COLUMNS, CONFIG_SNAPSHOTS
 
     def copy(day, *rows):
@@ -127,5 +127,25 @@ def test_copy_in_parts_gives_the_log_of_the_whole_copy(spark, fresh_work):
     store = TableStore(spark)
     for rows in (first, *parts, parts[0]):  # the last one is a replay
         config_audit.apply_config_copies(store, rows)
-    log = [(r.target_obj, r.modification_type) for r in store.read(config_audit.COPY_LOG).collect()]
-    assert sorted(log) == [("T1", "UPDATE"), ("T3", "DELETE")]
+    def logged():
+        rows = store.read(config_audit.COPY_LOG).collect()
+        return sorted((r.modified_on.day, r.target_obj, r.modification_type) for r in rows)
+
+    assert logged() == []  # a copy that may still grow shows no deletions
+    second = [(2, "T1", "UPDATE"), (2, "T3", "DELETE")]
+    config_audit.log_complete_copies(store)
+    assert logged() == second
+    third = [copy(3, _cfg(target_obj="T1", load_order=5)), copy(3, _cfg(target_obj="T2"), _cfg(target_obj="T4"))]
+    config_audit.apply_config_copies(store, third[0])
+    config_audit.log_complete_copies(store)
+    assert logged() == second + [(3, "T2", "DELETE")]
+    # The rest of the third copy comes after it was taken as complete.
+    config_audit.apply_config_copies(store, third[1])
+    assert logged() == second
+    for _ in range(2):
+        config_audit.log_complete_copies(store)
+        assert logged() == second + [(3, "T4", "INSERT")]
+    # A late row of the second copy changes what both later copies bring.
+    config_audit.apply_config_copies(store, copy(2, _cfg(target_obj="T3")))
+    config_audit.log_complete_copies(store)
+    assert logged() == [(2, "T1", "UPDATE"), (3, "T3", "DELETE"), (3, "T4", "INSERT")]
