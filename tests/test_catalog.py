@@ -161,3 +161,18 @@ def test_find_tables_filters(spark):
     assert names(kind="T") == [("A", "TX1"), ("A", "T_1"), ("B", "T_2")]
     quoted = cat.find_tables(cols, objs, ['"Order Note"', "ID"]).collect()
     assert [(r.owner, r.object_name, r.comments) for r in quoted] == [("A", "T_1", "c1")]
+
+
+def test_objects_exist_as_a_given_type(spark):
+    """Catalog rows are made up for the test."""
+    from loadwarden.operators import catalog
+
+    rows = [(None, "DW", "T1", "TABLE", "VALID", None), (None, "DW", "T1", "INDEX", "VALID", None), (None, "DW", "V1", "VIEW", "VALID", None)]
+    objects = spark.createDataFrame(rows, OBJS)
+    wanted = spark.createDataFrame([("DW", "T1"), ("DW", "V1"), ("DW", "X")], "owner string, object_name string")
+
+    def matches(kind=None):
+        return {r.object_name: (r.matches, r.exists) for r in catalog.objects_exist(wanted, objects, kind).collect()}
+
+    assert matches() == {"T1": (2, True), "V1": (1, True), "X": (0, False)}
+    assert matches(" table") == {"T1": (1, True), "V1": (0, False), "X": (0, False)}
