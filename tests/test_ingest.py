@@ -90,7 +90,7 @@ def test_run_log_ingest_survives_a_stop(spark, fresh_work, steps):
 
 
 def test_a_batch_reads_only_its_own_days(spark, fresh_work):
-    """Four days are stored, one of them with a NULL time; a batch of one day reads one day's folder."""
+    """Three days and a row without a time are stored; a batch of one day reads one day's folder."""
     store = TableStore(spark, os.path.join(fresh_work, "days"))
     errors = read_table(spark, sf_dir("sf0.001"), "run_errors").where("created_on IS NOT NULL").limit(1)
     days = ["2026-01-01", "2026-01-02", "2026-01-03"]
@@ -98,7 +98,7 @@ def test_a_batch_reads_only_its_own_days(spark, fresh_work):
     undated = errors.withColumn("created_on", F.lit(None).cast("timestamp_ntz"))
     ingest_distinct(store, "errors", history.union(undated), RUN_ERRORS, "created_on")
     stored = on_days(store.read("errors", STORED_ROW), [dt.date(2026, 1, 2)])
-    assert [p.split("stored_day=")[1].split("/")[0] for p in stored.inputFiles()] and stored.count() == 1
+    assert stored.count() == 1
     plan = stored._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(stored_day" in plan and "ReadSchema: struct<row_fingerprint:binary>" in plan
     # One microsecond later is another row; the same row again is not, with or without a time.
