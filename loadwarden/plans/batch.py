@@ -78,6 +78,20 @@ def purge_fault(purge: tuple[str | None, str | None, str | None], target_schema:
     return None
 
 
+def step_faults(plan: list[Row], store: TableStore, new_target_schema: T.StructType | None = None) -> list[str | None]:
+    """Why each plan step cannot run as configured, or None."""
+    # Many targets share their purge settings and columns; each kind is tried once.
+    tried, faults = cache(purge_fault), []
+    for r in plan:
+        name, purge, fault = f"{r.target_own}.{r.target_obj}".lower(), purge_settings(r), None
+        if r.load_method not in ("REF", "APD"):
+            fault = f"unknown load method {r.load_method}"
+        elif r.load_method == "APD" and purge is not None:  # a refresh replaces every row and purges nothing
+            fault = tried(purge, store.read(name).schema if store.exists(name) else new_target_schema)
+        faults.append(fault)
+    return faults
+
+
 def _place(category, order, owner, table) -> tuple:
     """Sort key of a plan step: NULL last, as the plan has it."""
     return tuple((v is None, v) for v in (category, order, owner, table))
@@ -118,14 +132,7 @@ def load_all(
         for out in outcomes:
             out.status, out.message = "blocked", f"{n_bad} invalid sources"
         return spark.createDataFrame([o.row() for o in outcomes], REPORT_SCHEMA)
-    # Many targets share their purge settings and columns; each kind is tried once.
-    tried = cache(purge_fault)
-    for r, out in zip(plan, outcomes):
-        name, purge, fault = f"{r.target_own}.{r.target_obj}".lower(), purge_settings(r), None
-        if r.load_method not in ("REF", "APD"):
-            fault = f"unknown load method {r.load_method}"
-        elif r.load_method == "APD" and purge is not None:  # a refresh replaces every row and purges nothing
-            fault = tried(purge, store.read(name).schema if store.exists(name) else new_target_schema)
+    for r, out, fault in zip(plan, outcomes, step_faults(plan, store, new_target_schema)):
         if fault:
             out.status, out.message = "rejected", fault
             logger.error(-20012, f"configuration of {r.target_own}.{r.target_obj} rejected: {fault}", "")
