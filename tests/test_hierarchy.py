@@ -101,6 +101,26 @@ def test_walk_matches_brute_force(spark, scale):
     assert got == exp
 
 
+def test_climb_by_waypoints_gives_the_same_chains(spark, scale, monkeypatch):
+    """With many nodes, no round writes or shuffles the text of whole chains."""
+    longest = []
+
+    def noting(df, condition):
+        out, n = checkpoint_counting(df, condition)
+        if "path" in out.columns:
+            longest.append(out.agg(h.F.max(h.F.size(h.F.split("path", "/")) - 1)).first()[0] or 0)
+        return out, n
+
+    checkpoint_counting = h.checkpoint_counting
+    monkeypatch.setattr(h, "checkpoint_counting", noting)
+    monkeypatch.setattr(h, "WAYPOINTS_ABOVE", 20)
+    g = load_edges(scale)
+    paths = brute_paths(g)
+    got = {r.id: (r.lvl, r.root_id, r.path) for r in jobs.walk_hierarchy(spark, sf_dir(scale)).collect()}
+    assert got == {v: (len(p), p[0], "/" + "/".join(map(str, p))) for v, p in paths.items()}
+    assert longest[0] == 1 and (scale == "odd" or max(longest[:4]) < max(map(len, paths.values())))
+
+
 def test_products_match_brute_force(spark, scale):
     g = load_edges(scale)
     paths = brute_paths(g)
