@@ -205,6 +205,26 @@ def test_hand_worked_cycles(spark):
     assert {(a, d) for v, a, d in anc if v == 5} == {(5, 0)}
 
 
+def test_products_go_on_from_waypoints(spark, monkeypatch):
+    """With many nodes, no node multiplies the weights of its whole chain, and the products stay the same."""
+    monkeypatch.setattr(h, "WAYPOINTS_ABOVE", 100)
+    g = {i: (i - 1 - i % 3 if i > 3 else None, Decimal(70 + i * 7 % 31) / 100) for i in range(1, 301)}
+    g[250] = (249, None)
+    g[400] = (399, Decimal("0.50"))
+    edges = spark.createDataFrame([(i, p, y) for i, (p, y) in g.items()], EDGE_COLS)
+    paths = brute_paths(g)
+    got = {r.id: (r.exact, r.rounded, r.stepwise) for r in h.forest_products(edges).collect()}
+    assert set(got) == set(paths)
+    for v, p in paths.items():
+        weights = [g[u][1] for u in p]
+        e = exact(weights)
+        places = (Decimal(10) ** -30, Decimal("0.01"))
+        assert got[v] == ((None,) * 3 if e is None else (*(e.quantize(q, rounding=ROUND_HALF_UP) for q in places), stepwise(weights))), v
+    own = h.climb(edges, "weights", lambda above, weights: h.F.size(h.weight_list(weights))).where("rooted")
+    steps = own.agg(h.F.sum(h.F.greatest("weights", h.F.lit(0)))).first()[0]
+    assert steps < sum(map(len, paths.values())) / 3
+
+
 def test_unknown_method_is_an_error(spark):
     edges = spark.createDataFrame([(1, None, Decimal("0.5"))], EDGE_COLS)
     with pytest.raises(ValueError):
