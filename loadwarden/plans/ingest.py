@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from loadwarden.functions.columns import interval_seconds
 from loadwarden.operators.quality import _broken, run_log_rules
 from loadwarden.plans.storage import TableStore
-from loadwarden.session import checkpoint
+from loadwarden.session import checkpoint, checkpoint_counting
 from loadwarden.schemas import LOAD_RUNS, METRIC_SAMPLES, RUN_ERRORS
 
 RUN_KEY = ("load_inst", "load_owner", "load_object")
@@ -56,6 +56,8 @@ def not_stored(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
 
 
 DAY, FINGERPRINT = "stored_day", "row_fingerprint"
+# Up to this many keys with conflicts are sent to every task.
+BROADCAST_KEYS = 500_000
 STORED_ROW = T.StructType([T.StructField(FINGERPRINT, T.BinaryType()), T.StructField(DAY, T.DateType())])
 
 
@@ -88,12 +90,17 @@ def on_days(stored: DataFrame, days: Sequence[_dt.date | None]) -> DataFrame:
     return stored.where(found | F.col(DAY).isNull() if None in days else found)
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows of a day together, in several tasks if they are many, so that a write makes few files."""
+    return rows.hint("rebalance", DAY)
+
+
 def _append_new(store: TableStore, name: str, rows: DataFrame, time: str, days: Sequence[_dt.date | None]) -> None:
     """Append the rows of a batch of ``days`` that the table does not hold yet."""
     fresh = as_stored(rows, time)
     if store.exists(name):
         fresh = fresh.join(on_days(store.read(name, STORED_ROW), days), FINGERPRINT, "left_anti")
-    store.append(name, fresh, DAY)
+    store.append(name, _gathered(fresh), DAY)
 
 
 def ingest_distinct(
@@ -130,6 +137,20 @@ def _rule_tags() -> Column:
     return F.array_compact(F.array(*[F.when(_broken(check), F.lit(name)) for name, check in run_log_rules()]))
 
 
+def _clashing_keys(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Keys that a ``_new`` row shares with another row, and whether they are many.
+
+    Hashes of the keys are counted first, so only rows with a repeated hash send their whole key.
+    """
+    clash = (F.count(F.lit(1)) > 1) & F.bool_or("_new")
+    keys = rows.select(*RUN_KEY, "_new", F.xxhash64(*RUN_KEY).alias("_hash"))
+    repeated = keys.groupBy("_hash").agg(clash.alias("_clash")).where("_clash").select("_hash")
+    repeated, n = checkpoint_counting(repeated, F.lit(True))
+    many = n > BROADCAST_KEYS
+    suspects = keys.join(repeated if many else F.broadcast(repeated), "_hash", "left_semi")
+    return checkpoint(suspects.groupBy(*RUN_KEY).agg(clash.alias("_clash")).where("_clash").select(*RUN_KEY)), many
+
+
 def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs") -> None:
     """Add a batch of raw run-log rows to the run-log table.
 
@@ -144,40 +165,40 @@ def ingest_run_rows(store: TableStore, batch: DataFrame, table: str = "load_runs
     landing, quarantine = f"{table}_landing", f"{table}_quarantine"
     rows = batch.select(*raw_cols)
     days = days_of(rows, time)
-    new = as_stored(rows.distinct(), time)
-    if store.exists(landing):
-        new = new.join(on_days(store.read(landing, STORED_ROW), days), FINGERPRINT, "left_anti")
-    new = checkpoint(new.select(*raw_cols, FINGERPRINT, DAY))
-    # Rows of one key have one time, so those it could conflict with are of the same day.
-    landed = new.select(*raw_cols)
+    new = rows.distinct()
     if store.exists(landing):
-        landed = on_days(store.read(landing, T.StructType([*LOAD_RUNS.fields, STORED_ROW[DAY]])), days).select(*raw_cols).unionByName(landed)
+        new = as_stored(new, time).join(on_days(store.read(landing, STORED_ROW), days), FINGERPRINT, "left_anti")
+    # Gathered by day once; the tables below are written from these files without another shuffle.
+    new = checkpoint(_gathered(new.select(*raw_cols, F.to_date(time).alias(DAY))))
 
-    tagged_new = new.select(*raw_cols).withColumn("_rules", _rule_tags())
-    broken = tagged_new.where(F.size("_rules") > 0).select(*raw_cols, F.array_join("_rules", ",").alias("reasons"))
+    tagged = new.withColumn("_rules", _rule_tags())
+    broken = tagged.where(F.size("_rules") > 0).select(*raw_cols, F.array_join("_rules", ",").alias("reasons"))
     _append_new(store, quarantine, broken, time, days)
 
-    touched = tagged_new.where(F.size("_rules") == 0).select(*RUN_KEY).distinct()
-    candidates = (
-        landed.join(touched, list(RUN_KEY), "left_semi")
-        .withColumn("_rules", _rule_tags())
-        .where(F.size("_rules") == 0)
-        .drop("_rules")
-    )
-    per_key = candidates.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    decided = candidates.join(per_key, list(RUN_KEY))
-    accepted = decided.where(F.col("_n") == 1).select(
-        *RUN_LOG_COLUMNS, interval_seconds("elapsed_time").cast("decimal(18,6)").alias("elapsed_sec"), F.to_date(time).alias(DAY)
+    sound = tagged.where(F.size("_rules") == 0).drop("_rules")
+    rivals = sound.select(*raw_cols, F.lit(True).alias("_new"))
+    if store.exists(landing):
+        # Rows of one key have one time, so those it could conflict with are of the same day.
+        landed = on_days(store.read(landing, T.StructType([*LOAD_RUNS.fields, STORED_ROW[DAY]])), days)
+        rivals = rivals.unionByName(landed.where(F.size(_rule_tags()) == 0).select(*raw_cols, F.lit(False).alias("_new")))
+    clashing, many = _clashing_keys(rivals)
+    if not many:
+        clashing = F.broadcast(clashing)
+    accepted = sound.join(clashing, list(RUN_KEY), "left_anti").select(
+        *RUN_LOG_COLUMNS, interval_seconds("elapsed_time").cast("decimal(18,6)").alias("elapsed_sec"), DAY
     )
-    conflicts = decided.where(F.col("_n") > 1).select(*raw_cols, F.lit("key_conflict").alias("reasons"))
+    if many:
+        accepted = _gathered(accepted)
+    conflicts = rivals.join(clashing, list(RUN_KEY), "left_semi").select(*raw_cols, F.lit("key_conflict").alias("reasons"))
     _append_new(store, quarantine, conflicts, time, days)
 
     if not store.exists(table):
         store.replace(table, accepted, DAY)
     else:
+        touched = sound.select(*RUN_KEY).distinct()
         current = store.read(table, T.StructType([*RUN_LOG_TABLE.fields, STORED_ROW[DAY]]))
         if on_days(current, days).join(touched, list(RUN_KEY), "left_semi").isEmpty():
             store.append(table, accepted, DAY)
         else:
-            store.replace(table, current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted), DAY)
-    store.append(landing, new, DAY)
+            store.replace(table, _gathered(current.join(touched, list(RUN_KEY), "left_anti").unionByName(accepted)), DAY)
+    store.append(landing, as_stored(new.select(*raw_cols), time), DAY)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from loadwarden.jobs import ingest as jobs
 from loadwarden.jobs.monitoring import LOAD_STATS_SQL
-from loadwarden.plans.ingest import STORED_ROW, fingerprint, ingest_distinct, ingest_run_rows, on_days
+from loadwarden.plans import ingest
+from loadwarden.plans.ingest import RUN_LOG_TABLE, STORED_ROW, fingerprint, ingest_distinct, ingest_run_rows, on_days, with_reasons
 from loadwarden.plans.storage import TableStore
-from loadwarden.schemas import RUN_ERRORS
+from loadwarden.schemas import LOAD_RUNS, RUN_ERRORS
 from loadwarden.session import as_of
 from loadwarden.sources.streams import stream_table
 from loadwarden.sources.tables import read_table
@@ -89,6 +90,46 @@ def test_run_log_ingest_survives_a_stop(spark, fresh_work, steps):
         assert b.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+class PlanStore(TableStore):
+    """Keeps the plan of the last write of each table."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.plans = {}
+
+    def _write(self, name, kind, df, by):
+        self.plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return super()._write(name, kind, df, by)
+
+
+@pytest.mark.parametrize("broadcast_keys", [500_000, 0])
+def test_run_log_conflicts_across_batches(spark, fresh_work, monkeypatch, broadcast_keys):
+    """A key leaves the run log when a later batch has another row of it, and stays out."""
+    monkeypatch.setattr(ingest, "BROADCAST_KEYS", broadcast_keys)
+    store = PlanStore(spark, os.path.join(fresh_work, "conflicts"))
+    at = dt.datetime(2026, 1, 1, 12)
+
+    def batch(*rows):
+        return spark.createDataFrame([(at, "ETL", name, n, 0, "Y", "+00 00:00:01.000000") for name, n in rows], LOAD_RUNS)
+
+    def state():
+        rejected = store.read("load_runs_quarantine", with_reasons(LOAD_RUNS)).collect()
+        kept = store.read("load_runs", RUN_LOG_TABLE).collect()
+        return sorted((r.load_object, r.num_inserted) for r in kept), sorted((r.load_object, r.num_inserted, r.reasons) for r in rejected)
+
+    ingest_run_rows(store, batch(("A", 1), ("B", 1), ("B", 1), ("C", 1), ("C", 2), ("D", -1)))
+    lost = [("C", 1, "key_conflict"), ("C", 2, "key_conflict"), ("D", -1, "num_inserted_nonnegative")]
+    assert state() == ([("A", 1), ("B", 1)], lost)
+    # A first load writes both tables from rows that were gathered once.
+    if broadcast_keys:
+        assert not any(word in store.plans[t] for t in ("load_runs", "load_runs_landing") for word in ("hashpartitioning", "REBALANCE"))
+    ingest_run_rows(store, batch(("A", 2), ("D", 1), ("E", 1)))
+    lost = [("A", 1, "key_conflict"), ("A", 2, "key_conflict"), *lost]
+    assert state() == ([("B", 1), ("D", 1), ("E", 1)], lost)
+    ingest_run_rows(store, batch(("A", 1), ("C", 3), ("E", 1)))
+    assert state() == ([("B", 1), ("D", 1), ("E", 1)], sorted([*lost, ("C", 3, "key_conflict")]))
+
+
 def test_a_batch_reads_only_its_own_days(spark, fresh_work):
     """Three days and a row without a time are stored; a batch of one day reads one day's folder."""
     store = TableStore(spark, os.path.join(fresh_work, "days"))
