@@ -5,15 +5,17 @@ with, in suffix order after all that it ends with, so one pass over each stream
 left and right parts, and a merge of both streams gives every way to cut a phrase. The streams are dealt
 out by range, and what a range needs from the ones before it is carried over, so no word is a hot key.
 
-Hardly any phrase is counted by its text that is not frequent enough: a phrase cannot be more frequent
-than its parts, so words, pairs and triples are counted first, by hash, and mark bit sets of fixed size.
-Hashes only leave work out that cannot matter; the counts themselves are exact.
+Phrases are counted by 64-bit hashes. A phrase cannot be more frequent than its parts, so words, pairs and
+triples are counted first and mark a bit set of fixed size, which leaves out longer phrases that cannot matter.
+Only frequent phrases get their text, and hardly any from more than a few places: common ones stand in any
+small share of the documents, so the texts of rarer ones only are looked for in larger shares, at last in all.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus
 from loadwarden.llm.wordhash import Piece, Words, mix, pieces, split_words, word_windows
-from loadwarden.session import checkpoint
+from loadwarden.session import checkpoint, checkpoint_counting
 
 _U = np.uint64
 _STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -35,6 +37,8 @@ _FILTER_BITS = 27
 _MARKED = 3
 _PIECE_BYTES = 3 << 20
 _HELD = 1 << 18
+# One document in so many gives the texts of phrases, then one in fewer, at last every one.
+_SHARES = (512, 64, 8, 1)
 
 
 def _seeds(langs: pa.Array) -> np.ndarray:
@@ -76,12 +80,22 @@ def _runs(name: np.ndarray, follows: np.ndarray, marks: np.ndarray, marked: int,
         yield width, able, keys
 
 
-def _mark_frequent(texts: DataFrame, least: int, marks: np.ndarray, width: int) -> None:
-    """Add the hashes of all runs of ``width`` words that occur ``least`` times or more to ``marks``,
-    which has those of the shorter ones.
+def _mark(keys: DataFrame, marks: np.ndarray) -> None:
+    """Add the hashes of the column ``key`` to ``marks``.
 
     The bit set has a fixed size (16 MB) and comes to the driver by its words of 64 bits.
     """
+    at = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")
+    found = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("mark")).toArrow()
+    marks[found["word"].to_numpy()] |= found["mark"].to_numpy().view(_U)
+
+
+def _count_frequent(texts: DataFrame, least: int, marks: np.ndarray, width: int, longest: int) -> DataFrame:
+    """Hashes of all runs of ``width`` to ``longest`` words that occur ``least`` times or more: ``key`` and ``a``.
+
+    ``marks`` has those of the shorter runs.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,64 +103,85 @@ def _mark_frequent(texts: DataFrame, least: int, marks: np.ndarray, width: int)
             seeds = _seeds(batch.column(1))
             for piece in pieces(batch.column(0), _PIECE_BYTES):
                 _, name, follows = _scan(piece, seeds)
-                *_, (_, able, keys) = _runs(name, follows, shared.value, width - 1, width)
-                keys, n = np.unique(keys[able], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
+                for size, able, keys in _runs(name, follows, shared.value, width - 1, longest):
+                    if size >= width:
+                        keys, n = np.unique(keys[able], return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["key", "n"])
 
-    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    at = F.shiftrightunsigned("key", 64 - _FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - _FILTER_BITS}) & 63 as int))")
-    found = counts.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(bit).alias("mark")).toArrow()
+    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    counts = checkpoint(counts)
     shared.destroy()
-    marks[found["word"].to_numpy()] |= found["mark"].to_numpy().view(_U)
+    return counts
 
 
-def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Exact counts of all phrases up to ``longest`` words that occur ``least`` times: ``lang``,
-    ``phrase``, ``size`` (words) and ``a``; and all words of each ``lang`` as ``n``.
-
-    Phrases lie within pieces between stops; overlapping occurrences count each. Texts are scanned
-    whole, a few megabytes at a time; null texts are empty and a null language is ``und``.
-    """
-    texts = docs.select(column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang"))
-    marks, marked = np.zeros(1 << (_FILTER_BITS - 6), _U), min(_MARKED, longest)
-    for width in range(1, marked + 1):
-        _mark_frequent(texts, least, marks, width)
-    shared = texts.sparkSession.sparkContext.broadcast(marks)
+def _word_totals(texts: DataFrame) -> DataFrame:
+    """All words of each ``lang`` as ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Phrases by hash, with their text from where they were first seen; None counts all words.
-        held: dict[int | str, list] = {}
+        for batch in batches:
+            words = [np.bincount(split_words(piece, _TABLE).text, minlength=piece.bounds.size - 1) for piece in pieces(batch.column(0), _PIECE_BYTES)]
+            n = np.concatenate([np.zeros(0, np.int64), *words])
+            sums = pa.table({"lang": pc.fill_null(batch.column(1), "und"), "n": pa.array(n)}).group_by("lang").aggregate([("n", "sum")])
+            yield from sums.select(["lang", "n_sum"]).rename_columns(["lang", "n"]).to_batches()
+
+    return texts.mapInArrow(count, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
 
-        def flush() -> pa.RecordBatch:
-            columns = [pa.array([row[i] for row in held.values()], t) for i, t in enumerate((pa.string(), pa.string(), pa.int32(), pa.int64()))]
-            held.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
 
+def _texts_of(texts: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
+    """``key``, ``lang``, ``phrase`` and ``size`` (words) of the runs whose hashes are in ``wanted``; some come several times."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             seeds, langs = _seeds(batch.column(1)), pc.fill_null(batch.column(1), "und")
             for piece in pieces(batch.column(0), _PIECE_BYTES):
                 found, name, follows = _scan(piece, seeds)
                 lower = piece.data.tobytes().translate(_LOWER)
-                for lang, n in zip(langs.slice(piece.first, piece.bounds.size - 1).to_pylist(), np.bincount(found.text, minlength=piece.bounds.size - 1).tolist()):
-                    held.setdefault(lang, [lang, None, 0, 0])[3] += n
-                for width, able, keys in _runs(name, follows, shared.value, marked, longest):
-                    at = np.flatnonzero(able)
-                    own, one, times = np.unique(keys[at], return_index=True, return_counts=True)
-                    for key, i, n in zip(own.tolist(), at[one].tolist(), times.tolist()):
-                        row = held.get(key)
-                        if row is None:
+                rows: list[tuple[int, str, str, int]] = []
+                for width, able, keys in _runs(name, follows, shared.value, 0, longest):
+                    at = np.flatnonzero(able & _marked(shared.value, keys))
+                    own, one = np.unique(keys[at].view(np.int64), return_index=True)
+                    for key, i in zip(own.tolist(), at[one].tolist()):
+                        if key not in seen:
+                            seen.add(key)
                             words = [lower[found.start[j] : found.end[j]] for j in range(i, i + width)]
-                            row = held[key] = [langs[piece.first + int(found.text[i])].as_py(), b" ".join(words).decode(), width, 0]
-                        row[3] += n
-                if len(held) > _HELD:
-                    yield flush()
-        yield flush()
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, size int, n long")
-    counted = checkpoint(counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where(F.col("phrase").isNull() | (F.col("a") >= least)))
-    shared.destroy()
-    return counted.where("phrase IS NOT NULL"), counted.where("phrase IS NULL").select("lang", F.col("a").alias("n"))
+                            rows.append((key, langs[piece.first + int(found.text[i])].as_py(), b" ".join(words).decode(), width))
+                if len(seen) > _HELD:
+                    seen.clear()
+                columns = [pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string(), pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "lang", "phrase", "size"])
+
+    return texts.mapInArrow(name_runs, "key long, lang string, phrase string, size int")
+
+
+def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Counts of all phrases up to ``longest`` words that occur ``least`` times: ``lang``,
+    ``phrase``, ``size`` (words) and ``a``; and all words of each ``lang`` as ``n``.
+
+    Phrases lie within pieces between stops; overlapping occurrences count each. Texts are scanned
+    whole, a few megabytes at a time; null texts are empty and a null language is ``und``.
+    """
+    texts = docs.select(column(text_col).cast("string").alias("text"), column(lang_col).cast("string").alias("lang"))
+    marks, counts = np.zeros(1 << (_FILTER_BITS - 6), _U), []
+    for width in range(1, min(_MARKED, longest) + 1):
+        counts.append(_count_frequent(texts, least, marks, width, width))
+        _mark(counts[-1], marks)
+    if longest > _MARKED:
+        counts.append(_count_frequent(texts, least, marks, _MARKED + 1, longest))
+        _mark(counts[-1], marks)
+    left, named = reduce(DataFrame.union, counts), []
+    # Each share of the documents names what the smaller ones before it did not hold.
+    for share in _SHARES:
+        some = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+        named.append(checkpoint(left.join(_texts_of(some, marks, longest).dropDuplicates(["key"]), "key")))
+        if share > 1:
+            left, n_left = checkpoint_counting(left.join(named[-1].select("key"), "key", "left_anti"), F.lit(True))
+            if not n_left:
+                break
+            marks = np.zeros_like(marks)
+            _mark(left, marks)
+    return reduce(DataFrame.union, named).select("lang", "phrase", "size", "a"), checkpoint(_word_totals(texts))
 
 
 def _parts(counts: DataFrame, backwards: bool, longest: int) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from loadwarden.llm.collocations import collocations
+from loadwarden.llm import collocations as module
+from loadwarden.llm.collocations import collocations, phrase_counts
 
 
 def expected(rows, least, longest, top):
@@ -55,3 +56,16 @@ def test_equals_counting_every_phrase(spark, seed, least, top):
 def test_no_documents_no_phrases(spark):
     docs = spark.createDataFrame([], "lang string, text string, phrase int")
     assert collocations(docs).collect() == []
+
+
+def test_texts_of_phrases_do_not_come_from_every_task(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{min(rng.randrange(300), rng.randrange(300))}" for _ in range(60)) for _ in range(6000)]
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").repartition(40)
+    sent, texts_of = [], module._texts_of
+    monkeypatch.setattr(module, "_texts_of", lambda *args: sent.append(texts_of(*args).count()) or texts_of(*args))
+    counts, totals = phrase_counts(docs, least=100)
+    words = Counter(word for text in texts for word in text.split())
+    assert {r.phrase: r.a for r in counts.where("size = 1").collect()} == {w: a for w, a in words.items() if a >= 100}
+    assert totals.collect() == [("en", 360000)]
+    assert counts.count() <= sum(sent) < 10 * counts.count()
