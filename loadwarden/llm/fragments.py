@@ -91,22 +91,38 @@ class Packer:
         return pa.RecordBatch.from_pydict(rows, schema=_PACKED_ARROW)
 
 
-def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document id, key and extra value of every occurrence in one fragment."""
-    ids, keys, extra = [], [], []
-    for fragment, own, runs, low, more in zip(*(rows.column(c).to_pylist() for c in _PACKED_ARROW.names)):
-        run = np.frombuffer(runs, np.uint32)
-        ids.append(np.repeat(np.frombuffer(own, np.int64), run))
-        n = int(run.sum())
-        if len(low) == 8 * n:
-            keys.append(np.frombuffer(low, _U))
+def unpack(rows: pa.Table, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document id, key and extra value of every occurrence in one fragment, or in one of 256 ``parts`` of it at most.
+
+    All occurrences of a key are in the same part.
+    """
+    ids, keys, extra = [np.zeros(0, np.int64)], [np.zeros(0, _U)], [np.zeros(0, _U)]
+    for fragment, own, runs, low, more in zip(*(rows.column(c) for c in _PACKED_ARROW.names)):
+        run = np.frombuffer(runs.as_buffer(), np.uint32)
+        n, low = int(run.sum()), np.frombuffer(low.as_buffer(), np.uint8)
+        if low.size == 8 * n:
+            key = low.view(_U)
         else:
             wide = np.zeros((n, 8), np.uint8)
-            wide[:, :6] = np.frombuffer(low, np.uint8).reshape(-1, 6)
-            keys.append(wide.reshape(-1).view(_U) | (_U(fragment) << _U(48)))
-        if more is not None:
-            extra.append(np.repeat(np.frombuffer(more, _U), run))
-    return np.concatenate(ids), np.concatenate(keys), np.concatenate(extra) if extra else np.zeros(0, _U)
+            wide[:, :6] = low.reshape(-1, 6)
+            key = wide.reshape(-1).view(_U) | (_U(fragment.as_py()) << _U(48))
+        owner = np.repeat(np.arange(run.size), run)
+        if parts > 1:
+            inside = np.flatnonzero((key >> _U(40) & _U(255)) * _U(parts) >> _U(8) == part)
+            key, owner = key[inside], owner[inside]
+        keys.append(key)
+        ids.append(np.frombuffer(own.as_buffer(), np.int64)[owner])
+        if more.is_valid:
+            extra.append(np.frombuffer(more.as_buffer(), _U)[owner])
+    return np.concatenate(ids), np.concatenate(keys), np.concatenate(extra)
+
+
+def unpack_by_parts(rows: pa.Table, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``unpack`` gives, about ``most`` keys at a time, so that a large fragment needs little more memory than its packed rows."""
+    n = sum(len(keys.as_buffer()) for keys in rows.column("keys")) // 6
+    parts = min(256, n // most + 1)
+    for part in range(parts):
+        yield unpack(rows, part, parts)
 
 
 def as_sent(keys: np.ndarray, bits: int) -> np.ndarray:

@@ -16,8 +16,9 @@ is near it goes. All pairs are formed between the lines that are left.
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from operator import ne
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwarden.llm.corpus import column, read_corpus, row_key, unused_name
-from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, text_bytes, unpack
+from loadwarden.llm.fragments import PACKED, Packer, fragment_bits, text_bytes, unpack_by_parts
 from loadwarden.llm.wordhash import Piece, mix, pieces, powers, split_words
 from loadwarden.session import checkpoint, checkpoint_counting
 
@@ -36,7 +37,6 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _LAST_PAIRS = 1 << 14
 # Families are thinned again while more than one line in so many goes.
 _FEW_GONE = 8
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Lines of fewer words are compared by characters only.
 _FEWEST_WORDS = 10
 _WORDS_A_CHANGE = 20
@@ -48,6 +48,9 @@ _MOST_WORDS = (1 << 16) - 1
 _OWN, _PROBE, _BY_WORDS = 1, 2, 4
 # Above this number of lines, a segment's lines are told apart by parts of their parity first.
 _CROWD = 64
+# Keys of a range that are compared at a time.
+_AT_ONCE = 1 << 19
+_PIECE_BYTES = 1 << 20
 
 
 class Lines(NamedTuple):
@@ -137,7 +140,8 @@ def word_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
     The longer line of a pair counts segments from its start. If the segments before an unchanged
     one have as many changes as there are of them, and one such always exists within the limit,
-    the shorter line has it moved by no more words than that.
+    the shorter line has it moved by no more words than that. Towards its end it is moved by no more
+    words than changes are left behind the segment.
     """
     sums, size = running_sums(lines.words), lines.last[chosen] - lines.first[chosen]
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, _U)]
@@ -147,7 +151,7 @@ def word_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
         able = size >= max(_FEWEST_WORDS, fewest - limit)
         if limit < _LAST_CLASS:
             able &= size < _WORDS_A_CHANGE * limit
-            places = np.unique(np.concatenate([np.arange(i * width - i, i * width + i + 1) for i in range(limit + 1)]))
+            places = np.unique(np.concatenate([np.arange(i * width - i, i * width + min(i, limit - i) + 1) for i in range(limit + 1)]))
             which = np.flatnonzero(able)
             own, at = np.repeat(which, places.size), np.tile(places, which.size)
             fits = at + width <= size[own]
@@ -157,6 +161,11 @@ def word_keys(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             counts = size[which] - width + 1
             own = np.repeat(which, counts)
             at = np.arange(own.size) - np.repeat(np.cumsum(counts) - counts, counts)
+            # Segments i for which the place is in reach, with the highest limit that a longer line can have.
+            most = (size[own] + _WORDS_A_CHANGE) // (_WORDS_A_CHANGE - 1)
+            first = np.maximum(-(-at // (width + 1)), -((most - at) // (width - 1)))
+            reached = first <= np.minimum(at // (width - 1), most)
+            own, at = own[reached], at[reached]
         begin = lines.first[chosen][own] + at
         key = mix(part(sums, begin, begin + width) + _U(limit)) & ~_U(7) | _U(_PROBE | _BY_WORDS)
         indexed = (at % width == 0) & (at // width <= word_limit(size[own])) & (size[own] >= fewest)
@@ -196,13 +205,18 @@ def _split_crowds(group: np.ndarray, size: np.ndarray, words: np.ndarray, sketch
     return np.concatenate(rows), np.concatenate(groups)
 
 
-def _meetings(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Names that share a segment and whose parities leave room for their limit: the lower and the higher ones."""
+def _shared(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What has a segment that occurs again."""
     order = np.argsort(keys)
     group = keys[order] >> _U(2)
     same = group[1:] == group[:-1]
     order = order[np.append(same, False) | np.append(False, same)] if order.size else order
-    order = order[np.lexsort((names[order], keys[order] >> _U(2)))]
+    return names[order], keys[order], sketch[order]
+
+
+def _meetings(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Names that share a segment and whose parities leave room for their limit: the lower and the higher ones."""
+    order = np.lexsort((names, keys >> _U(2)))
     if not order.size:
         return
     names, keys, sketch = names[order], keys[order], sketch[order]
@@ -235,7 +249,7 @@ def _meetings(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: in
 def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of candidates, each once."""
     none = np.zeros(0, np.int64)
-    low, high = (np.concatenate(x) for x in zip((none, none), *_meetings(names, keys, sketch, edits)))
+    low, high = (np.concatenate(x) for x in zip((none, none), *_meetings(*_shared(names, keys, sketch), edits)))
     order = np.lexsort((high, low))
     low, high = low[order], high[order]
     new = np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1]))[: low.size]
@@ -244,6 +258,7 @@ def near_pairs(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: i
 
 def earliest_mates(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """For each name with a candidate the lowest one, or the name itself if that is lower."""
+    names, keys, sketch = _shared(names, keys, sketch)
     every = np.unique(names)
     mate, met = every.copy(), np.zeros(every.size, bool)
     for low, high in _meetings(names, keys, sketch, edits):
@@ -253,7 +268,19 @@ def earliest_mates(names: np.ndarray, keys: np.ndarray, sketch: np.ndarray, edit
     return mate[met], every[met]
 
 
-def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
+def _same_start(a: Sequence, b: Sequence) -> int:
+    """How many items both begin with."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
     """Whether at most ``edits`` insertions, deletions or changes turn ``a`` into ``b``.
 
     Only places of ``a`` at most ``edits`` from the place in ``b`` can matter: bit d + edits of
@@ -262,11 +289,13 @@ def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
     if abs(len(a) - len(b)) > edits:
         return False
     # What both begin or end with needs no edits.
-    shorter = min(len(a), len(b))
-    begin = next((i for i in range(shorter) if a[i] != b[i]), shorter)
-    end = next((i for i in range(shorter - begin) if a[-1 - i] != b[-1 - i]), shorter - begin)
-    a, b = a[begin : len(a) - end], b[begin : len(b) - end]
-    places: dict[str, int] = {}
+    begin = _same_start(a, b)
+    a, b = a[begin:][::-1], b[begin:][::-1]
+    end = _same_start(a, b)
+    a, b = a[end:], b[end:]
+    if max(len(a), len(b)) <= edits:
+        return True
+    places: dict = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << (i + edits)
     band = (1 << (2 * edits + 1)) - 1
@@ -286,10 +315,21 @@ def within_edits(a: Sequence[str], b: Sequence[str], edits: int) -> bool:
 
 def near_lines(a: str, b: str, edits: int) -> bool:
     """Whether few enough characters or words were changed."""
-    if within_edits(a, b, edits):
-        return True
-    x, y = _WORD.findall(a), _WORD.findall(b)
-    return min(len(x), len(y)) >= _FEWEST_WORDS and within_edits(x, y, word_limit(max(len(x), len(y))))
+    # Bytes are split at ASCII spaces only, as words are everywhere here.
+    x, y = a.encode().split(), b.encode().split()
+    # A changed word alters how often words occur by two at most, a changed character two words.
+    apart = len(set(x) ^ set(y))
+    if apart <= 2 * max(word_limit(max(len(x), len(y))), 2 * edits):
+        counts = Counter(x)
+        counts.subtract(y)
+        apart = sum(map(abs, counts.values()))
+    if min(len(x), len(y)) >= _FEWEST_WORDS:
+        limit = word_limit(max(len(x), len(y)))
+        if len(x) == len(y) and sum(map(ne, x, y)) <= limit or apart <= 2 * limit and within_edits(x, y, limit):
+            return True
+        if limit >= 2 * edits:
+            return False
+    return apart <= 4 * edits and within_edits(a, b, edits)
 
 
 def _line_table(keyed: DataFrame, least: int) -> DataFrame:
@@ -310,21 +350,24 @@ def _line_table(keyed: DataFrame, least: int) -> DataFrame:
 
 def _candidates(texts: DataFrame, least: int, edits: int, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Names ``early`` and ``late`` of lines that may be near, as ``choose`` finds them in each range of keys."""
-    # Few ranges, since a line's hash and parity travel to each range that gets a key of it.
-    bits = fragment_bits(texts.sparkSession, 4, text_bytes(texts))
+    # Few ranges, since a line's hash and parity travel to each range that gets a key of it. Packed keys take up to twice the texts.
+    bits = fragment_bits(texts.sparkSession, 2, 2 * text_bytes(texts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, seen = Packer(bits), set()
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in pieces(batch.column(0), _PIECE_BYTES):
                 lines, sums = split_lines(piece)
                 long = np.flatnonzero((lines.end - lines.start >= least) & (lines.last > lines.first))
                 new = [i for i, name in zip(long.tolist(), lines.name[long].tolist()) if name not in seen and not seen.add(name)]
                 new = np.array(new, np.int64)
-                keys = segment_keys(lines, sums, new, edits)
+                n_words = lines.last[new] - lines.first[new]
+                # A changed character changes two words at most, so the search by words finds long lines alone.
+                short = new[(n_words < _FEWEST_WORDS + 2 * edits) | (word_limit(n_words) < 2 * edits)]
+                keys = segment_keys(lines, sums, short, edits)
                 width, names = keys.shape[1], lines.name.view(np.int64)
-                yield from packer.add(np.repeat(names[new], width), keys.reshape(-1), np.repeat(parities(lines, new), width))
-                wordy = new[lines.last[new] - lines.first[new] >= _FEWEST_WORDS]
+                yield from packer.add(np.repeat(names[short], width), keys.reshape(-1), np.repeat(parities(lines, short), width))
+                wordy = new[n_words >= _FEWEST_WORDS]
                 own, keys = word_keys(lines, wordy)
                 yield from packer.add(names[wordy][own], keys, word_parities(lines, wordy)[own])
                 if packer.size == 0:
@@ -332,8 +375,8 @@ def _candidates(texts: DataFrame, least: int, edits: int, choose: Callable[...,
         yield packer.flush()
 
     def meet(rows: pa.Table) -> pa.Table:
-        early, late = choose(*unpack(rows), edits)
-        return pa.table({"early": early, "late": late})
+        early, late = zip(*(choose(*part, edits) for part in unpack_by_parts(rows, _AT_ONCE)))
+        return pa.table({"early": np.concatenate(early), "late": np.concatenate(late)})
 
     return texts.mapInArrow(pack, PACKED).groupBy("fragment").applyInArrow(meet, "early long, late long")
 

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from loadwarden.llm import line_dedup
 from loadwarden.llm.corpus import row_key
+from loadwarden.llm.fragments import Packer, unpack, unpack_by_parts
 from loadwarden.llm.line_dedup import drop_repeated_lines, repeated_lines, split_lines, within_edits
 from loadwarden.llm.wordhash import pieces
 
@@ -136,3 +139,43 @@ def test_cut_texts_keep_one_copy(spark):
     assert sum("a line that all" in (t or "") for t in texts) == 1
     assert sum("short" in (t or "") for t in texts) == 2 and len(texts) >= 5 and None in texts and texts.count("") == 2
     assert drop_repeated_lines(docs.where(F.lit(False))).collect() == []
+
+
+def made_up_pairs(seed):
+    """Lines of numbered words, each with one that has as many words changed, added or lost as the limit allows."""
+    rng = random.Random(seed)
+    for n in (*range(10, 64), 79, 80, 99, 120, 139, 158, *range(160, 420, 13)):
+        for _ in range(12):
+            words = [f"{rng.randrange(10**6)}" for _ in range(n)]
+            other, kinds = list(words), rng.choice([(0,), (1,), (2,), (0, 1, 2)])
+            for at in sorted(rng.sample(range(n), line_dedup.word_limit(n)), reverse=True):
+                other[at : at + 1] = [[], ["new"], [words[at], "more"]][rng.choice(kinds)]
+            if len(other) >= 10:
+                yield " ".join(words), " ".join(other)
+
+
+def test_lines_within_the_limit_share_a_segment():
+    for a, b in made_up_pairs(5):
+        keys = []
+        for line in (a, b):
+            lines, _ = split_lines(next(pieces(pa.array([line]))))
+            keys.append(line_dedup.word_keys(lines, np.array([0]))[1])
+        x, y = ({int(k) >> 2: 0 for k in ks} for ks in keys)
+        for ks, roles in zip(keys, (x, y)):
+            for k in ks.tolist():
+                roles[k >> 2] |= k & 3
+        assert any((x[k] | y[k]) & 1 for k in x.keys() & y.keys()), (len(a.split()), len(b.split()))
+
+
+def test_a_large_range_of_keys_is_unpacked_in_parts():
+    rng = np.random.default_rng(3)
+    keys = np.repeat(rng.integers(0, 1 << 60, 3000, dtype=np.uint64), 2)
+    names = np.arange(keys.size)
+    packer = Packer(4)
+    rows = pa.Table.from_batches([*packer.add(names, keys, keys), packer.flush()])
+    rows = rows.filter(pc.equal(rows["fragment"], 0))
+    parts = list(unpack_by_parts(rows, 500))
+    assert len(parts) > 5 and max(part[0].size for part in parts) < 1000
+    whole = unpack(rows)
+    assert sorted(zip(*(np.concatenate(x).tolist() for x in zip(*parts)))) == sorted(zip(*(x.tolist() for x in whole)))
+    assert all(np.all(np.unique(part[1], return_counts=True)[1] == 2) for part in parts)
