@@ -52,9 +52,12 @@ def fragment_bits(spark: SparkSession, partitions_each: int = 1, size: int = 0)
 class Packer:
     """Collects keys of a task's documents and gives packed rows, a block at a time."""
 
-    def __init__(self, bits: int, whole: bool = False) -> None:
-        """``whole`` keys travel with all 64 bits, for uses where equal keys are taken as equal texts."""
-        self.bits, self.bytes = bits, 8 if whole else 6
+    def __init__(self, bits: int, whole: bool = False, block: int = BLOCK_KEYS) -> None:
+        """``whole`` keys travel with all 64 bits, for uses where equal keys are taken as equal texts.
+
+        Keys are packed once ``block`` of them wait.
+        """
+        self.bits, self.bytes, self.block = bits, 8 if whole else 6, block
         self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 0
 
@@ -63,7 +66,7 @@ class Packer:
         if keys.size:
             self.waiting.append((ids, keys, np.zeros(0, _U) if extra is None else extra))
             self.size += keys.size
-        if self.size >= BLOCK_KEYS:
+        if self.size >= self.block:
             yield self.flush()
 
     def flush(self) -> pa.RecordBatch:

@@ -48,9 +48,12 @@ _MOST_WORDS = (1 << 16) - 1
 _OWN, _PROBE, _BY_WORDS = 1, 2, 4
 # Above this number of lines, a segment's lines are told apart by parts of their parity first.
 _CROWD = 64
-# Keys of a range that are compared at a time.
-_AT_ONCE = 1 << 19
-_PIECE_BYTES = 1 << 20
+# What a task holds: keys of a range that are compared at a time, keys and bytes of text that are
+# packed at a time, and lines it remembers so as not to send them again.
+_AT_ONCE = 1 << 18
+_BLOCK_KEYS = 1 << 18
+_PIECE_BYTES = 1 << 19
+_MOST_SEEN = 1 << 17
 
 
 class Lines(NamedTuple):
@@ -337,7 +340,7 @@ def _line_table(keyed: DataFrame, least: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column("text")):
+            for piece in pieces(batch.column("text"), _PIECE_BYTES):
                 lines, _ = split_lines(piece)
                 long = np.flatnonzero((lines.end - lines.start >= least) & (lines.last > lines.first))
                 rows = batch.column("row").take(pa.array(piece.first + lines.text[long]))
@@ -354,7 +357,7 @@ def _candidates(texts: DataFrame, least: int, edits: int, choose: Callable[...,
     bits = fragment_bits(texts.sparkSession, 2, 2 * text_bytes(texts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, seen = Packer(bits), set()
+        packer, seen = Packer(bits, block=_BLOCK_KEYS), set()
         for batch in batches:
             for piece in pieces(batch.column(0), _PIECE_BYTES):
                 lines, sums = split_lines(piece)
@@ -370,7 +373,7 @@ def _candidates(texts: DataFrame, least: int, edits: int, choose: Callable[...,
                 wordy = new[n_words >= _FEWEST_WORDS]
                 own, keys = word_keys(lines, wordy)
                 yield from packer.add(names[wordy][own], keys, word_parities(lines, wordy)[own])
-                if packer.size == 0:
+                if len(seen) > _MOST_SEEN:
                     seen.clear()
         yield packer.flush()
 

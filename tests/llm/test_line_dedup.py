@@ -179,3 +179,27 @@ def test_a_large_range_of_keys_is_unpacked_in_parts():
     whole = unpack(rows)
     assert sorted(zip(*(np.concatenate(x).tolist() for x in zip(*parts)))) == sorted(zip(*(x.tolist() for x in whole)))
     assert all(np.all(np.unique(part[1], return_counts=True)[1] == 2) for part in parts)
+
+
+def test_a_task_sends_its_keys_in_small_blocks(monkeypatch):
+    class Texts:
+        """Stands for a table and keeps what its tasks would run."""
+
+        sparkSession = None
+
+        def mapInArrow(self, task, schema):
+            self.task = task
+            return self
+
+        def groupBy(self, *args):
+            return self
+
+        applyInArrow = groupBy
+
+    monkeypatch.setattr(line_dedup, "text_bytes", lambda texts: 1)
+    monkeypatch.setattr(line_dedup, "fragment_bits", lambda *args: 3)
+    texts = Texts()
+    line_dedup._candidates(texts, 20, 2, line_dedup.earliest_mates)
+    lines = pa.array([f"{i} is the number of this line, and it has a few more words" for i in range(40_000)])
+    sent = [sum(len(keys) for keys in batch.column("keys").to_pylist()) // 6 for batch in texts.task(iter([pa.record_batch([lines], ["text"])]))]
+    assert sum(sent) > 500_000 and max(sent) < 400_000
