@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from loadwarden.llm import quality_rules
 from loadwarden.llm.quality_rules import drop_low_quality, measure_quality
 
 
@@ -46,3 +47,11 @@ def test_symbols_and_long_words_stand_out_in_an_even_group(spark):
     rows += [(100, " ".join(w + "#" * (i % 8 < 3) for i, w in enumerate(prose()))), (101, " ".join(prose(longer=3)))]
     docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id int, text string, lang string, source string")
     assert sorted(r.doc_id for r in drop_low_quality(docs).collect()) == list(range(60))
+
+
+def test_no_texts_are_written_to_judge_them(spark, monkeypatch):
+    written, checkpoint = [], quality_rules.checkpoint
+    monkeypatch.setattr(quality_rules, "checkpoint", lambda rows: written.append(rows.schema.simpleString()) or checkpoint(rows))
+    docs = spark.createDataFrame([(" ".join(f"word{i}" for i in range(60)), "en", "s"), ("short", "en", "s")], "text string, lang string, source string")
+    assert drop_low_quality(docs).count() == 1
+    assert written and not any("text" in schema for schema in written)
